@@ -35,13 +35,24 @@ REQUIRED_FIELDS = {
 }
 
 
+def usable_flag() -> Column:
+    """Status 200 and a body that parses as a JSON array."""
+    return (F.col("status") == 200) & F.from_json(utf8_text("body"), "array<string>").isNotNull()
+
+
 def decode(feed: DataFrame) -> DataFrame:
     """Add ``text`` (the body as valid UTF-8), ``elements`` (the array's elements as JSON
-    text, NULL unless the body is a JSON array) and ``usable``."""
-    text = utf8_text("body")
-    return (feed.withColumn("text", text)
-            .withColumn("elements", F.from_json(F.col("text"), "array<string>"))
-            .withColumn("usable", (F.col("status") == 200) & F.col("elements").isNotNull()))
+    text, NULL unless the body is a JSON array) and ``usable``.
+
+    A table that already carries ``usable`` (landed rows flagged on arrival) keeps it, so a
+    query that needs only the flag never reads or parses a body: the unused ``text`` and
+    ``elements`` projections are pruned.
+    """
+    out = (feed.withColumn("text", utf8_text("body"))
+           .withColumn("elements", F.from_json(F.col("text"), "array<string>")))
+    if "usable" in feed.columns:
+        return out
+    return out.withColumn("usable", (F.col("status") == 200) & F.col("elements").isNotNull())
 
 
 def latest_first() -> Column:
