@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from scorebook import lookups
 from scorebook.sources.archive import Archive
@@ -16,4 +17,5 @@ ON e.event_type = t.event_type
 def events_with_labels(spark: SparkSession, root: str) -> DataFrame:
     """Events with the label of their type; codes the lookup does not list are dropped."""
     ev = Archive(spark, root).events
-    return ev.join(lookups.event_type_lookup(spark), "event_type", "inner").select(*ev.columns, "label")
+    return (ev.select(*ev.columns, lookups.event_type_label("event_type").alias("label"))
+            .where(F.col("label").isNotNull()))
