@@ -22,8 +22,18 @@ TABLES = {
     "team_roster": schemas.TEAMS,
 }
 
-# Landed API responses.
-FEEDS = ("event_feed", "match_feed", "award_feed", "team_pages")
+# Landed API responses and their columns.
+FEED_TABLES = {
+    "event_feed": "response_id BIGINT, snapshot_id BIGINT, year INT, chunk INT, "
+                  "fetched_at TIMESTAMP, status INT, body BINARY",
+    "match_feed": "response_id BIGINT, snapshot_id BIGINT, event_key STRING, year INT, "
+                  "fetched_at TIMESTAMP, status INT, body BINARY",
+    "award_feed": "response_id BIGINT, snapshot_id BIGINT, event_key STRING, year INT, "
+                  "fetched_at TIMESTAMP, status INT, body BINARY",
+    "team_pages": "response_id BIGINT, crawl_id BIGINT, page INT, fetched_at TIMESTAMP, "
+                  "status INT, body BINARY",
+}
+FEEDS = tuple(FEED_TABLES)
 
 
 def table_path(root: str, name: str) -> str:
@@ -31,14 +41,16 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one table; known archive tables come back in declared column order."""
-    df = spark.read.parquet(table_path(root, name))
-    ddl = TABLES.get(name)
-    if ddl is not None:
-        wanted = schemas.columns(ddl)
-        if set(wanted) <= set(df.columns) and df.columns != wanted:
-            df = df.select(*wanted, *[c for c in df.columns if c not in wanted])
-    return df
+    """Read one table. Known tables are read with their declared schema - no inference
+    pass over the files, and a file that disagrees fails the read instead of changing the
+    query's types - and come back in declared column order (a partitioned read would move
+    ``year`` last). Other tables are read with the schema their files give."""
+    ddl = TABLES.get(name) or FEED_TABLES.get(name)
+    if ddl is None:
+        return spark.read.parquet(table_path(root, name))
+    df = spark.read.schema(ddl).parquet(table_path(root, name))
+    wanted = schemas.columns(ddl)
+    return df if df.columns == wanted else df.select(*wanted)
 
 
 class Archive:
