@@ -93,3 +93,22 @@ def award_history_with_context(spark: SparkSession, root: str) -> DataFrame:
     return (a.awards.join(ev, "event_key", "inner").join(tm, "team_key", "left")
             .select("year", "event_key", "event_name", "event_type", "award_type", "name",
                     "team_key", "nickname", "awardee"))
+
+
+AWARD_NAME_DRIFT_SQL = """
+SELECT a.award_type, a.year, t.name AS stored_name, a.name AS given_name, count(*) AS recipients
+FROM award_results a JOIN award_names t ON a.award_type = t.award_type
+WHERE a.name IS DISTINCT FROM t.name
+GROUP BY a.award_type, a.year, t.name, a.name
+"""
+
+
+def award_name_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Per award code and season, each name given at events that differs from the stored
+    name (case and spacing count), with how many recipient rows carry it: the audit trail
+    of renamed awards and inconsistent spellings."""
+    a = Archive(spark, root)
+    named = a.awards.join(_named(a), "award_type", "inner")
+    return (named.where(~F.col("name").eqNullSafe(F.col("stored_name")))
+            .groupBy("award_type", "year", "stored_name", F.col("name").alias("given_name"))
+            .agg(F.count("*").alias("recipients")))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorebook.functions.scores import on_either_side
+from scorebook.functions.scores import on_either_side, played
 from scorebook.sources.archive import Archive
 
 DEFAULT_TEAM = "frc100"
@@ -125,3 +125,34 @@ def teams_in_city(spark: SparkSession, root: str, city: str = DEFAULT_CITY,
     t = Archive(spark, root).teams
     return (t.where((F.col("city") == city) & (F.col("state_prov") == state))
             .select("team_number", "nickname", "rookie_year"))
+
+
+TEAM_SEASON_RECORDS_SQL = """
+WITH a AS (
+  SELECT year, unnest(red_teams) AS team, red_score AS score, blue_score AS other_score
+  FROM match_results WHERE red_score >= 0 AND blue_score >= 0
+  UNION ALL
+  SELECT year, unnest(blue_teams) AS team, blue_score, red_score
+  FROM match_results WHERE red_score >= 0 AND blue_score >= 0)
+SELECT team, year, count(*) AS played,
+       count(*) FILTER (WHERE score > other_score) AS wins,
+       count(*) FILTER (WHERE score < other_score) AS losses,
+       count(*) FILTER (WHERE score = other_score) AS ties,
+       avg(CAST(score AS DOUBLE)) AS avg_score, avg(CAST(other_score AS DOUBLE)) AS avg_other_score
+FROM a WHERE team IS NOT NULL GROUP BY team, year
+"""
+
+
+def team_season_records(spark: SparkSession, root: str) -> DataFrame:
+    """Per team and season over played matches (both scores >= 0): matches played, wins,
+    losses, ties, and the mean own and opponent score. One pass over the appearances with
+    map-side combining, so a team playing a large share of the matches is no hot spot."""
+    app = appearances_of(Archive(spark, root).matches.where(played()))
+    s, o = F.col("score"), F.col("other_score")
+    return (app.where(F.col("team").isNotNull()).groupBy("team", "year").agg(
+        F.count("*").alias("played"),
+        F.count(F.when(s > o, 1)).alias("wins"),
+        F.count(F.when(s < o, 1)).alias("losses"),
+        F.count(F.when(s == o, 1)).alias("ties"),
+        F.avg(s.cast("double")).alias("avg_score"),
+        F.avg(o.cast("double")).alias("avg_other_score")))
