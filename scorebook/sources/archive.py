@@ -91,3 +91,18 @@ class Archive:
         if name not in FEEDS:
             raise ValueError(f"unknown feed {name!r}")
         return self.table(name)
+
+
+def read_table_or_none(spark: SparkSession, root: str, name: str) -> DataFrame | None:
+    """``read_table``, or ``None`` when the table does not exist yet (a fresh archive).
+    Any other failure (a corrupt file, a schema that disagrees) propagates."""
+    from pyspark.errors import AnalysisException
+
+    try:
+        df = read_table(spark, root, name)
+        df.schema
+        return df
+    except AnalysisException as e:
+        if "PATH_NOT_FOUND" in (e.getCondition() or ""):
+            return None
+        raise

@@ -63,3 +63,13 @@ def run_sql(spark: SparkSession, root: str, query: str,
     bound as values, never spliced into the text. ``IDENTIFIER(:name)`` binds a view name."""
     register_archive(spark, root)
     return spark.sql(query, args=dict(args or {}))
+
+
+def materialize_view(spark: SparkSession, df: DataFrame, name: str, replace: bool = True) -> DataFrame:
+    """Keep a derived result under a view name for reuse by later queries: cached (computed
+    on first use), registered as a temporary view. With ``replace`` false an existing view
+    of that name is kept and returned instead."""
+    if not replace and spark.catalog.tableExists(name):
+        return spark.table(name)
+    df.cache().createOrReplaceTempView(name)
+    return spark.table(name)
