@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from scorebook.operators import flatten
 from scorebook.session import job_dir
 from scorebook.sources.archive import FEEDS, Archive
-from scorebook.sources.landed import REQUIRED_FIELDS, chosen, decode, missing_field
+from scorebook.sources.landed import (REQUIRED_FIELDS, chosen, decode, missing_field,
+                                      missing_field_fast)
 
 
 def json_payload_scan_of(feeds: dict[str, DataFrame]) -> DataFrame:
@@ -36,23 +37,40 @@ def json_payload_scan(spark: SparkSession, root: str) -> DataFrame:
     return json_payload_scan_of({n: a.feed(n) for n in FEEDS})
 
 
-def quarantine_of(feeds: dict[str, DataFrame]) -> DataFrame:
-    """``(source, response_id, status, reason)`` of every response that can not be loaded;
-    the first failing check wins: ``status``, ``not_json_array``, ``missing_field``."""
+def response_checks(feeds: dict[str, DataFrame]) -> DataFrame:
+    """``(source, response_id, status, usable, reason)`` for every distinct landed response,
+    from one parse of each body. ``reason`` is NULL for a loadable response, else the first
+    failing check: ``status``, ``not_json_array``, ``missing_field``."""
     parts = []
     for name, df in feeds.items():
-        d = decode(df)
+        d = decode(df.drop("usable"))
         reason = (F.when(F.col("status") != 200, F.lit("status"))
                   .when(F.col("elements").isNull(), F.lit("not_json_array"))
-                  .when(missing_field("elements", REQUIRED_FIELDS[name]), F.lit("missing_field")))
-        parts.append(d.select(F.lit(name).alias("source"), "response_id", "status",
-                              reason.alias("reason")).where(F.col("reason").isNotNull()))
+                  .when(F.coalesce(missing_field_fast("text", REQUIRED_FIELDS[name]),
+                                   missing_field("elements", REQUIRED_FIELDS[name])),
+                        F.lit("missing_field")))
+        parts.append(d.select(F.lit(name).alias("source"), "response_id", "status", "usable",
+                              reason.alias("reason")))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
     return out.distinct()
 
 
+def quarantine_of(feeds: dict[str, DataFrame]) -> DataFrame:
+    """``(source, response_id, status, reason)`` of every response that can not be loaded."""
+    return (response_checks(feeds).where(F.col("reason").isNotNull())
+            .select("source", "response_id", "status", "reason"))
+
+
+def with_usable(feed: DataFrame, checks: DataFrame, source: str) -> DataFrame:
+    """The feed with its stored ``usable`` flag joined on ``response_id``, so later steps do
+    not parse bodies to decide usability (the check table has one row per response)."""
+    flags = checks.where(F.col("source") == source).select("response_id", "usable")
+    return (feed.drop("usable").join(flags, "response_id", "left")
+            .withColumn("usable", F.coalesce(F.col("usable"), F.lit(False))))
+
+
 def feed_quarantine(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Responses that can not be loaded, with the reason, written to a side table so they
     stay out of the archive and can be retried. Returns the written table."""

@@ -83,6 +83,23 @@ def parse_elements(text: str | Column, element_ddl: str) -> Column:
     return F.from_json(text, f"array<struct<{element_ddl}>>")
 
 
+def missing_field_fast(text: str | Column, fields: Sequence[str]) -> Column:
+    """``missing_field`` from one variant parse of the whole body; NULL when the body can not
+    be read as a variant array (for example, an object with duplicate member names), so the
+    caller can fall back to the key-list test. A member holding JSON null is present: its
+    path yields a variant null, not SQL NULL."""
+    text = F.col(text) if isinstance(text, str) else text
+    arr = F.try_variant_get(F.try_parse_json(text), "$", "array<variant>")
+
+    def lacks(e: Column) -> Column:
+        ok = F.lit(True)
+        for f in fields:
+            ok = ok & F.try_variant_get(e, "$." + f, "variant").isNotNull()
+        return ~ok
+
+    return F.exists(arr, lacks)
+
+
 def missing_field(elements: str | Column, fields: Sequence[str]) -> Column:
     """True when some element lacks one of ``fields`` (dotted paths) or is not an object.
 
