@@ -42,3 +42,32 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hpath))
+
+
+# Session settings the plans are written for. Adaptive execution re-plans joins and
+# partition counts from measured sizes (broadcasting only what it has measured as small),
+# splits skewed join partitions, and coalesces small shuffle partitions; 128 MiB file splits
+# and 256 MiB advisory shuffle partitions keep a task's input well inside executor memory.
+CLUSTER_SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(256 * 1024 * 1024),
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.files.maxPartitionBytes": str(128 * 1024 * 1024),
+    "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    "spark.sql.parquet.filterPushdown": "true",
+    "spark.sql.session.timeZone": "UTC",
+}
+
+
+def configure(builder: SparkSession.Builder, shuffle_partitions: int | None = None,
+              **overrides: str) -> SparkSession.Builder:
+    """Apply ``CLUSTER_SETTINGS`` (and an initial shuffle partition count, which adaptive
+    execution then coalesces) to a session builder; ``overrides`` win."""
+    settings = dict(CLUSTER_SETTINGS)
+    if shuffle_partitions is not None:
+        settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    settings.update(overrides)
+    for k, v in settings.items():
+        builder = builder.config(k, v)
+    return builder

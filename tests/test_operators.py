@@ -84,3 +84,14 @@ def test_missing_table_and_view(spark, tmp_path):
     assert v.count() == 3
     assert materialize_view(spark, spark.range(5), "three", replace=False).count() == 3
     assert materialize_view(spark, spark.range(5), "three").count() == 5
+
+
+def test_configure_applies_settings(spark):
+    from pyspark.sql import SparkSession
+
+    from scorebook.session import CLUSTER_SETTINGS, configure
+
+    b = configure(SparkSession.builder, shuffle_partitions=64, **{"spark.sql.session.timeZone": "UTC"})
+    opts = b._options
+    assert opts["spark.sql.shuffle.partitions"] == "64"
+    assert all(opts[k] == v for k, v in CLUSTER_SETTINGS.items())
