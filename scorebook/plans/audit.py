@@ -10,7 +10,7 @@ with the stored side pruned to the loaded seasons.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorebook.operators import flatten
@@ -19,11 +19,23 @@ from scorebook.plans.loads import REPORT_NAMES, load_plan
 from scorebook.sources.archive import Archive
 
 
-def keyed_diff(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    """``(year, added, removed, changed, unchanged)`` between two versions of a keyed table."""
+def canonical_json(c: str) -> Column:
+    """JSON text in a canonical form (members sorted, spacing and escapes normalised), so
+    documents compare by value; text the variant parser rejects is compared as it is."""
+    return F.coalesce(F.to_json(F.try_parse_json(F.col(c))), F.col(c))
+
+
+def keyed_diff(stored: DataFrame, batch: DataFrame, key: str,
+               json_columns: tuple[str, ...] = ()) -> DataFrame:
+    """``(year, added, removed, changed, unchanged)`` between two versions of a keyed table;
+    ``json_columns`` compare by parsed value rather than by text."""
     cols = [c for c in stored.columns if c not in ("year", key)]
-    s = stored.select("year", key, F.struct(*cols).alias("__s"))
-    b = batch.select("year", key, F.struct(*cols).alias("__b"))
+
+    def values(df: DataFrame, alias: str) -> DataFrame:
+        fields = [canonical_json(c).alias(c) if c in json_columns else F.col(c) for c in cols]
+        return df.select("year", key, F.struct(*fields).alias(alias))
+
+    s, b = values(stored, "__s"), values(batch, "__b")
     j = s.join(b, ["year", key], "full_outer")
     same = F.col("__s").eqNullSafe(F.col("__b"))
     return j.groupBy("year").agg(
@@ -72,7 +84,11 @@ def snapshot_diff(spark: SparkSession, root: str) -> DataFrame:
     for name, batch in batches.items():
         stored = a.table(name).where(F.col("year").isin(seasons))
         batch = batch.drop("snapshot_id").select(*stored.columns)
-        diff = multiset_diff(stored, batch) if name == "award_results" else keyed_diff(stored, batch, "key")
+        if name == "award_results":
+            diff = multiset_diff(stored, batch)
+        else:
+            diff = keyed_diff(stored, batch, "key",
+                              ("score_breakdown",) if name == "match_details" else ())
         parts.append(diff.select(F.lit(REPORT_NAMES[name]).alias("table_name"), "*"))
     out = parts[0]
     for p in parts[1:]:
