@@ -15,18 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from scorebook.session import path_exists
+from scorebook.session import path_exists, remove_own_folder
 
 BREAKDOWN_COLUMN = "score_breakdown"
 
 
-def _delete_own(spark: SparkSession, path: str) -> None:
-    """Remove a staging folder this job created in the same run."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
-
-
 def split_breakdowns(spark: SparkSession, matches_path: str,
                      breakdowns_path: str) -> DataFrame | None:
     """Move the breakdown JSON out of a wide matches table.
@@ -48,7 +41,7 @@ def split_breakdowns(spark: SparkSession, matches_path: str,
     narrow.write.mode("overwrite").partitionBy("year").parquet(staged)
     spark.read.parquet(staged).select(*narrow.columns).write.mode("overwrite") \
         .partitionBy("year").parquet(matches_path)
-    _delete_own(spark, staged)
+    remove_own_folder(spark, staged)
     return spark.read.parquet(breakdowns_path).select("key", "year", BREAKDOWN_COLUMN)
 
 

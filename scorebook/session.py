@@ -36,6 +36,14 @@ def job_dir(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark).rstrip('/')}/scorebook/{job}-{uuid.uuid4().hex[:12]}"
 
 
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a staging folder that the calling job created in the same run. Never call it
+    on a path that came from an argument, a setting or the data."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, through the Hadoop file system of the path."""
     jvm = spark.sparkContext._jvm
