@@ -7,9 +7,10 @@ The response tables are ``event_feed`` (a season snapshot's event list, in chunk
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from scorebook.functions.text import utf8_text
 from scorebook.operators import flatten
 from scorebook.session import job_dir
 from scorebook.sources.archive import FEEDS, Archive
@@ -80,10 +81,23 @@ def feed_quarantine(spark: SparkSession, root: str, out_dir: str | None = None)
     return spark.read.parquet(target)
 
 
+def listed_keys() -> Column:
+    """The event keys an event-list body names (call only on usable responses)."""
+    return F.from_json(utf8_text("body"), "array<struct<key: string>>").getField("key")
+
+
 def listed_events(event_feed: DataFrame) -> DataFrame:
-    """``(snapshot_id, year, event_key)``: the events each snapshot's usable chunks list."""
-    return (flatten.flatten_events(event_feed).where(F.col("key").isNotNull())
-            .select("snapshot_id", "year", F.col("key").alias("event_key")).distinct())
+    """``(snapshot_id, year, event_key)``: the events each snapshot's usable chunks list.
+
+    A feed that carries the keys already (a ``listed`` column stored on arrival) is not
+    parsed again."""
+    if "listed" in event_feed.columns:
+        c = chosen(event_feed, ["snapshot_id", "chunk"], ["year", "listed"])
+        keys = c.select("snapshot_id", "year", F.explode("listed").alias("event_key"))
+    else:
+        keys = (flatten.flatten_events(event_feed)
+                .select("snapshot_id", "year", F.col("key").alias("event_key")))
+    return keys.where(F.col("event_key").isNotNull()).distinct()
 
 
 def _usable_requests(feed: DataFrame) -> DataFrame:

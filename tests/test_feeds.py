@@ -42,3 +42,16 @@ def test_payload_scan_counts(spark, sf_dir):
                 exp += len(arr)
     assert got.count() == exp
     assert got.select("response_id", "ordinal").distinct().count() == exp
+
+
+def test_stored_listed_keys_equal_parsed(spark, sf_dir):
+    from pyspark.sql import functions as F
+
+    from scorebook.sources.archive import Archive
+    from scorebook.sources.landed import usable_flag
+
+    ev = Archive(spark, sf_dir).feed("event_feed")
+    stored = ev.withColumn("usable", usable_flag()).withColumn(
+        "listed", F.when(F.col("usable"), feeds.listed_keys()))
+    assert sorted(map(tuple, feeds.listed_events(stored).collect())) == sorted(
+        map(tuple, feeds.listed_events(ev).collect()))
