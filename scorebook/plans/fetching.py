@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from scorebook.sources.archive import Archive
-from scorebook.sources.fetch import event_requests, fetch
+from scorebook.sources.fetch import (REQUEST_COLUMNS, event_requests, fetch, season_requests,
+                                     team_page_requests)
 
 
 def api_fetch_events(spark: SparkSession, root: str, base_url: str,
@@ -15,3 +17,34 @@ def api_fetch_events(spark: SparkSession, root: str, base_url: str,
     name, in parallel across the cluster; returns the landed rows."""
     reqs = event_requests(Archive(spark, root).feed("event_feed"))
     return fetch(reqs, base_url, headers, threads=threads, partitions=partitions)
+
+
+def refresh_requests(spark: SparkSession, root: str, years: list[int] | None = None,
+                     pages: int | None = None) -> DataFrame:
+    """Every request a refresh of the chosen seasons makes: each season's event list, the
+    match and award lists of every event the landed lists name for those seasons, and the
+    team pages ``0 .. pages - 1`` (default: one past the largest page landed so far, so the
+    reader can find the empty page that ends the list)."""
+    a = Archive(spark, root)
+    ev = a.feed("event_feed")
+    if years is not None:
+        ev = ev.where(F.col("year").isin(years))
+    seasons = season_requests(ev.select("year").distinct())
+    per_event = event_requests(ev).select(
+        "endpoint", "path", "year", "event_key", F.lit(None).cast("int").alias("page")).distinct()
+    if pages is None:
+        top = a.feed("team_pages").agg(F.max("page")).first()[0]
+        pages = (top + 2) if top is not None else 1
+    team = team_page_requests(spark.range(pages).select(F.col("id").cast("int").alias("page")))
+    return seasons.select(*REQUEST_COLUMNS).unionByName(per_event.select(*REQUEST_COLUMNS)) \
+        .unionByName(team.select(*REQUEST_COLUMNS))
+
+
+def api_fetch_refresh(spark: SparkSession, root: str, base_url: str,
+                      years: list[int] | None = None, headers: dict[str, str] | None = None,
+                      threads: int = 4, partitions: int | None = None) -> DataFrame:
+    """Fetch, in parallel across the cluster, every request of a refresh of the chosen
+    seasons (event lists, per-event matches and awards, team pages); returns landed rows
+    with the request's endpoint and keys, status and raw body."""
+    return fetch(refresh_requests(spark, root, years), base_url, headers, threads=threads,
+                 partitions=partitions)

@@ -86,11 +86,16 @@ def fetch(requests: DataFrame, base_url: str, headers: dict[str, str] | None = N
     return landed.withColumn("response_id", F.xxhash64("path", "fetched_at"))
 
 
-def season_requests(years: DataFrame, snapshot_id: int | None = None) -> DataFrame:
+REQUEST_COLUMNS = ["endpoint", "path", "year", "event_key", "page"]
+
+
+def season_requests(years: DataFrame) -> DataFrame:
     """Event-list requests, one per season in ``years`` (a ``year`` column)."""
-    return years.select(F.concat(F.lit("events/"), F.col("year").cast("string")).alias("path"),
-                        F.lit(snapshot_id).cast("bigint").alias("snapshot_id"), "year",
-                        F.lit(0).alias("chunk"))
+    return years.select(F.lit("events").alias("endpoint"),
+                        F.concat(F.lit("events/"), F.col("year").cast("string")).alias("path"),
+                        F.col("year").cast("int").alias("year"),
+                        F.lit(None).cast("string").alias("event_key"),
+                        F.lit(None).cast("int").alias("page"))
 
 
 def event_requests(event_feed: DataFrame) -> DataFrame:
@@ -104,6 +109,9 @@ def event_requests(event_feed: DataFrame) -> DataFrame:
 
 
 def team_page_requests(pages: DataFrame) -> DataFrame:
-    """Team-list requests, one per ``page`` of ``pages``."""
-    return pages.select("crawl_id", "page",
-                        F.concat(F.lit("teams/"), F.col("page").cast("string")).alias("path"))
+    """Team-list requests, one per ``page`` of ``pages`` (a ``page`` column)."""
+    return pages.select(F.lit("teams").alias("endpoint"),
+                        F.concat(F.lit("teams/"), F.col("page").cast("string")).alias("path"),
+                        F.lit(None).cast("int").alias("year"),
+                        F.lit(None).cast("string").alias("event_key"),
+                        F.col("page").cast("int").alias("page"))
