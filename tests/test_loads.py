@@ -154,3 +154,22 @@ def test_season_load_empties_a_season(spark, tmp_path):
     assert report == {("events", 2024): 1, ("events", 2023): 1, ("matches", 2023): 1,
                       ("breakdowns", 2023): 1, ("awards", 2023): 1, ("award_types", None): 1}
     assert [r["reason"] for r in spark.read.parquet(f"{arch}/quarantine.parquet").collect()] == ["status"]
+
+
+def test_season_load_into_an_empty_archive(spark, sf_dir, tmp_path):
+    import shutil
+
+    feeds_only = tmp_path / "landing"
+    feeds_only.mkdir()
+    for name in ("event_feed", "match_feed", "award_feed"):
+        shutil.copy(f"{sf_dir}/{name}.parquet", feeds_only / f"{name}.parquet")
+    arch = str(tmp_path / "arch")
+    report = {(r["table_name"], r["year"]): r["rows"]
+              for r in loads.season_load(spark, str(feeds_only), archive=arch).collect()}
+    a = Archive(spark, sf_dir)
+    plan = loads.load_plan(a.feed("event_feed"), a.feed("match_feed"), a.feed("award_feed"))
+    assert {y for (t, y) in report if t == "matches"} <= {y for y, _ in plan}
+    written = Archive(spark, arch)
+    assert report[("award_types", None)] == written.awards.select("award_type").distinct().count()
+    assert rows(loads.season_load(spark, str(feeds_only), archive=arch)) == sorted(
+        ((t, y, n) for (t, y), n in report.items()), key=repr)
