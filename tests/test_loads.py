@@ -173,3 +173,14 @@ def test_season_load_into_an_empty_archive(spark, sf_dir, tmp_path):
     assert report[("award_types", None)] == written.awards.select("award_type").distinct().count()
     assert rows(loads.season_load(spark, str(feeds_only), archive=arch)) == sorted(
         ((t, y, n) for (t, y), n in report.items()), key=repr)
+
+
+def test_row_group_size_option(spark, sf_dir, tmp_path):
+    import pyarrow.parquet as pq
+
+    arch = str(tmp_path / "arch")
+    sinks.write_table(read_table(spark, sf_dir, "match_results"), arch, "match_results",
+                      row_group_bytes=4096)
+    files = sorted((tmp_path / "arch" / "match_results.parquet").rglob("*.parquet"))
+    assert max(pq.ParquetFile(f).metadata.num_row_groups for f in files) > 1
+    assert rows(read_table(spark, arch, "match_results")) == rows(read_table(spark, sf_dir, "match_results"))
