@@ -14,8 +14,8 @@ from scorebook.functions.text import utf8_text
 from scorebook.operators import flatten
 from scorebook.session import job_dir
 from scorebook.sources.archive import FEEDS, Archive
-from scorebook.sources.landed import (REQUIRED_FIELDS, chosen, decode, missing_field,
-                                      missing_field_fast)
+from scorebook.sources.landed import (REQUEST_KEYS, REQUIRED_FIELDS, chosen, decode,
+                                      missing_field, missing_field_fast)
 
 
 def json_payload_scan_of(feeds: dict[str, DataFrame]) -> DataFrame:
@@ -166,7 +166,7 @@ def kept_pages(team_pages: DataFrame) -> DataFrame:
     """``(crawl_id, page, teams, text)``: per crawl, the pages a sequential reader keeps,
     i.e. every page below the first one from 0 up with no usable response or an empty
     array. The window runs over one row per page, never over teams."""
-    pages = chosen(team_pages, ["crawl_id", "page"], ["teams", "text"],
+    pages = chosen(team_pages, list(REQUEST_KEYS["team_pages"]), ["teams", "text"],
                    extra={"teams": F.size("elements").cast("bigint")})
     full = pages.where((F.col("teams") > 0) & (F.col("page") >= 0))
     w = Window.partitionBy("crawl_id").orderBy("page")
