@@ -66,7 +66,8 @@ def fetch(requests: DataFrame, base_url: str, headers: dict[str, str] | None = N
     headers = dict(headers or {})
     base = base_url.rstrip("/") + "/"
     req_cols = requests.columns
-    out_schema = f"{', '.join(f'`{f.name}` {f.dataType.simpleString()}' for f in requests.schema.fields)}, {RESPONSE_DDL}"
+    request_ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in requests.schema.fields)
+    out_schema = f"{request_ddl}, {RESPONSE_DDL}"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with ThreadPoolExecutor(max_workers=threads) as pool:
