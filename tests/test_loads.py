@@ -184,3 +184,25 @@ def test_row_group_size_option(spark, sf_dir, tmp_path):
     files = sorted((tmp_path / "arch" / "match_results.parquet").rglob("*.parquet"))
     assert max(pq.ParquetFile(f).metadata.num_row_groups for f in files) > 1
     assert rows(read_table(spark, arch, "match_results")) == rows(read_table(spark, sf_dir, "match_results"))
+
+
+def test_season_load_rerun_after_failure(spark, sf_dir, tmp_path, monkeypatch):
+    real = loads._replace_loaded
+    calls = {"n": 0}
+
+    def failing(spark_, batch, target, name, seasons):
+        if name == "award_results" and calls["n"] == 0:
+            calls["n"] += 1
+            raise RuntimeError("made-up failure for the test")
+        return real(spark_, batch, target, name, seasons)
+
+    monkeypatch.setattr(loads, "_replace_loaded", failing)
+    broken = str(tmp_path / "broken")
+    with pytest.raises(RuntimeError):
+        loads.season_load(spark, sf_dir, archive=broken)
+    monkeypatch.setattr(loads, "_replace_loaded", real)
+    after_rerun = rows(loads.season_load(spark, sf_dir, archive=broken))
+    clean = str(tmp_path / "clean")
+    assert after_rerun == rows(loads.season_load(spark, sf_dir, archive=clean))
+    for name in ("tournaments", "match_results", "match_details", "award_results", "award_names"):
+        assert rows(read_table(spark, broken, name)) == rows(read_table(spark, clean, name))
