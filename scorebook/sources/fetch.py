@@ -13,6 +13,7 @@ system.
 
 from __future__ import annotations
 
+import sys
 import time
 import urllib.error
 import urllib.request
@@ -21,6 +22,7 @@ from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
 
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -82,6 +84,9 @@ def fetch(requests: DataFrame, base_url: str, headers: dict[str, str] | None = N
                          pa.array([a[2] for a in answers], pa.binary())]
                 yield pa.RecordBatch.from_arrays(cols, names=req_cols + ["fetched_at", "status", "body"])
 
+    # The task function uses this module's helpers; ship them with the function, so
+    # executors need no installed copy of the library.
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     spread = requests.repartition(partitions) if partitions else requests
     landed = spread.mapInArrow(run, out_schema)
     return landed.withColumn("response_id", F.xxhash64("path", "fetched_at"))
