@@ -73,3 +73,12 @@ def materialize_view(spark: SparkSession, df: DataFrame, name: str, replace: boo
         return spark.table(name)
     df.cache().createOrReplaceTempView(name)
     return spark.table(name)
+
+
+def save_bucketed(df: DataFrame, table: str, path: str, buckets: int, key: str = "key") -> DataFrame:
+    """Store a table in the session catalog bucketed and sorted by ``key`` (files at
+    ``path``). Two tables bucketed the same way on their join key are joined without a
+    shuffle of either side - the layout for joining matches to their scoring detail."""
+    (df.write.mode("overwrite").option("path", path).bucketBy(buckets, key).sortBy(key)
+     .saveAsTable(table))
+    return df.sparkSession.table(table)

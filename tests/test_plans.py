@@ -43,3 +43,22 @@ def test_projection_reaches_the_scan(spark, sf_dir):
     plan = executed(scores.avg_red_score_by_year(spark, sf_dir))
     scan = [line for line in plan.splitlines() if "FileScan parquet" in line][0]
     assert "ReadSchema: struct<year:int,red_score:int>" in scan
+
+
+def test_bucketed_tables_join_without_shuffle(spark, sf_dir, tmp_path):
+    from scorebook.plans.breakdowns import matches_with_breakdowns, matches_with_breakdowns_of
+    from scorebook.sources.archive import Archive
+    from scorebook.sources.catalog import save_bucketed
+
+    a = Archive(spark, sf_dir)
+    m = save_bucketed(a.matches, "bucketed_matches", str(tmp_path / "m"), 8)
+    d = save_bucketed(a.breakdowns, "bucketed_details", str(tmp_path / "d"), 8)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = matches_with_breakdowns_of(m, d)
+        plan = executed(joined)
+        assert "SortMergeJoin" in plan and "Exchange" not in plan
+        assert sorted(map(repr, joined.collect())) == sorted(
+            map(repr, matches_with_breakdowns(spark, sf_dir).collect()))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
