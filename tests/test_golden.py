@@ -133,5 +133,6 @@ def test_slice_filters(spark, sf_dir):
     assert trajectory.trajectory_slice(spark, sf_dir, key_text=frag).count() == t.where(
         f"instr(match, '{frag}') > 0 or instr(event, '{frag}') > 0").count()
     assert trajectory.trajectory_slice(spark, sf_dir, key_text="%").count() == 0
+    assert trajectory.trajectory_slice(spark, sf_dir, key_text="  ").count() == t.count()
     assert trajectory.trajectory_slice(spark, sf_dir, total_range=(100, 150)).count() == t.where(
         "total_score between 100 and 150").count()
