@@ -62,3 +62,22 @@ def test_bucketed_tables_join_without_shuffle(spark, sf_dir, tmp_path):
             map(repr, matches_with_breakdowns(spark, sf_dir).collect()))
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_score_predicates_reach_the_scan(spark, sf_dir):
+    spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
+    try:
+        plan = executed(winning.winning_scores(spark, sf_dir))
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
+    scan = [line for line in plan.splitlines() if "FileScan parquet" in line and "red_score" in line][0]
+    assert "PushedFilters: [" in scan and "GreaterThanOrEqual(red_score,0)" in scan
+    assert "GreaterThanOrEqual(blue_score,0)" in scan
+
+
+def test_season_parameter_prunes_momentum(spark, sf_dir, tmp_path):
+    arch = str(tmp_path / "arch")
+    sinks.copy_tables(spark, sf_dir, arch, ["match_results", "tournaments"])
+    plan = executed(momentum.alliance_percentiles(spark, arch, year=2024))
+    scans = [line for line in plan.splitlines() if "FileScan parquet" in line and "comp_level" in line]
+    assert scans and all("PartitionFilters: [isnotnull(year" in s for s in scans)
