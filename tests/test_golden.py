@@ -136,3 +136,27 @@ def test_slice_filters(spark, sf_dir):
     assert trajectory.trajectory_slice(spark, sf_dir, key_text="  ").count() == t.count()
     assert trajectory.trajectory_slice(spark, sf_dir, total_range=(100, 150)).count() == t.where(
         "total_score between 100 and 150").count()
+
+
+def test_teams_in_city_exact_text(spark, tmp_path):
+    roster = [("frc1", 1, "One", "Peñaverde", "KX", "USA", 2001),
+              ("frc2", 2, "Two", "Peñaverde ", "KX", "USA", 2002),
+              ("frc3", 3, "Three", "penaverde", "KX", "USA", 2003),
+              ("frc4", 4, None, "Peñaverde", "KX", None, None),
+              ("frc5", 5, "Five", None, "KX", "USA", 2005),
+              ("frc6", 6, "Six", "Peñaverde", None, "USA", 2006)]
+    root = write_tables(spark, tmp_path, team_roster=roster)
+    from scorebook.plans import teams
+    got = sorted(tuple(r) for r in teams.teams_in_city(spark, root, "Peñaverde", "KX").collect())
+    assert got == [(1, "One", 2001), (4, None, None)]
+
+
+def test_team_match_history_exact_keys(spark, tmp_path):
+    matches = [match("m1", "e", 2024, ["frc100", "frc2"], ["frc3"], 1, 2, 1),
+               match("m2", "e", 2024, ["frc100B"], ["frc3"], 1, 2, 2),
+               match("m3", "e", 2024, [None, "frc2"], ["frc100"], 1, 2, 3),
+               match("m4", "e", 2024, [None], ["FRC100"], 1, 2, 4)]
+    root = write_tables(spark, tmp_path, match_results=matches)
+    from scorebook.plans import teams
+    got = sorted(r["key"] for r in teams.team_match_history(spark, root, "frc100").collect())
+    assert got == ["m1", "m3"]
