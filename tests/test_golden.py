@@ -160,3 +160,23 @@ def test_team_match_history_exact_keys(spark, tmp_path):
     from scorebook.plans import teams
     got = sorted(r["key"] for r in teams.team_match_history(spark, root, "frc100").collect())
     assert got == ["m1", "m3"]
+
+
+def test_award_lookups_use_stored_names(spark, tmp_path):
+    awards_rows = [("2024a", 2024, 0, "Founders Award", "frc1", None),
+                   ("2023a", 2023, 0, "Chairman's", "frc2", None),
+                   ("2025a", 2025, 1, "founders thing", "frc3", None),
+                   ("2025a", 2025, 36, "Founders Extra", "frc4", None),
+                   ("2022a", 2022, 0, "x", None, "Person A"),
+                   ("2022a", 2022, 0, "x", None, "Person A")]
+    root = write_tables(spark, tmp_path, award_results=awards_rows,
+                        award_names=[(0, "FOUNDERS Award"), (1, "Winner")])
+    from scorebook.plans import awards
+    got = [tuple(r) for r in awards.award_winners_by_name(spark, root, "%founders%").collect()]
+    assert [r[0] for r in got] == sorted([r[0] for r in got], reverse=True)
+    assert sorted(got, key=repr) == sorted([(2024, "2024a", "frc1"), (2023, "2023a", "frc2"),
+                                            (2022, "2022a", None), (2022, "2022a", None)], key=repr)
+    assert awards.award_winners_by_name(spark, root, "w_nner").count() == 1
+    assert awards.award_winners_by_type(spark, root, 36).count() == 0
+    counts = {r["name"]: r["times_won"] for r in awards.team_award_counts(spark, root, "frc1").collect()}
+    assert counts == {"FOUNDERS Award": 1}
