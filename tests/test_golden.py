@@ -180,3 +180,23 @@ def test_award_lookups_use_stored_names(spark, tmp_path):
     assert awards.award_winners_by_type(spark, root, 36).count() == 0
     counts = {r["name"]: r["times_won"] for r in awards.team_award_counts(spark, root, "frc1").collect()}
     assert counts == {"FOUNDERS Award": 1}
+
+
+def test_final_histogram_brute_force(spark, sf_dir):
+    from collections import Counter
+
+    from scorebook.operators.histogram import NICE_WIDTHS
+
+    rows = [(r["match_key"], r["total_score"]) for r in
+            trajectory.score_trajectory(spark, sf_dir).select("match_key", "total_score").collect()]
+    totals = [t for _, t in rows if t is not None]
+    lo, hi = min(totals), max(totals)
+    w = next(x for x in NICE_WIDTHS if hi // x - lo // x + 1 <= 25)
+    per_row = Counter(t // w * w for t in totals)
+    alliance_totals = {k: t for k, t in rows if t is not None}
+    per_alliance = Counter(t // w * w for t in alliance_totals.values())
+    got = {r[0]: r[1] for r in trajectory.trajectory_final_histogram(spark, sf_dir).collect()}
+    assert got == dict(per_row)
+    got1 = {r[0]: r[1] for r in trajectory.trajectory_final_histogram(spark, sf_dir, per_alliance=True).collect()}
+    assert got1 == dict(per_alliance)
+    assert all(got[b] == 6 * got1[b] for b in got)
