@@ -55,3 +55,18 @@ def test_stored_listed_keys_equal_parsed(spark, sf_dir):
         "listed", F.when(F.col("usable"), feeds.listed_keys()))
     assert sorted(map(tuple, feeds.listed_events(stored).collect())) == sorted(
         map(tuple, feeds.listed_events(ev).collect()))
+
+
+def test_fetch_plan_brute_force(spark, sf_dir):
+    listed = {(e[0], e[1]) for e in brute.flatten_events(sf_dir) if e[1] is not None}
+    expected = []
+    for endpoint, table in (("matches", "match_feed"), ("awards", "award_feed")):
+        ids, usable = {}, {}
+        for r in brute.rows(sf_dir, table):
+            k = (r["snapshot_id"], r["event_key"])
+            ids.setdefault(k, set()).add(r["response_id"])
+            usable[k] = usable.get(k, False) or brute.parse(r) is not None
+        for k in listed:
+            expected.append((k[0], k[1], endpoint, len(ids.get(k, ())), usable.get(k, False)))
+    got = [tuple(r) for r in feeds.fetch_plan(spark, sf_dir).collect()]
+    assert sorted(got) == sorted(expected)
