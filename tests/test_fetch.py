@@ -19,3 +19,21 @@ def test_retries_then_lands_last_answer(monkeypatch):
     monkeypatch.setattr(fetch, "_get", lambda url, headers, timeout: next(answers))
     _, status, body = fetch.fetch_one("http://example.invalid/x", {}, 1.0, retries=1, backoff=0.0)
     assert (status, body) == (500, b"e2")
+
+
+def test_refresh_requests(spark):
+    import os
+
+    from scorebook.plans import feeds
+    from scorebook.plans.fetching import refresh_requests
+    from scorebook.sources.archive import Archive
+
+    sf = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    reqs = refresh_requests(spark, sf)
+    by = {r["endpoint"]: r["count"] for r in reqs.groupBy("endpoint").count().collect()}
+    a = Archive(spark, sf)
+    years = a.feed("event_feed").select("year").distinct().count()
+    events = feeds.listed_events(a.feed("event_feed")).select("event_key").distinct().count()
+    top = a.feed("team_pages").agg({"page": "max"}).first()[0]
+    assert by == {"events": years, "matches": events, "awards": events, "teams": top + 2}
+    assert reqs.select("path").distinct().count() == reqs.count()
