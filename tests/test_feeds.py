@@ -70,3 +70,34 @@ def test_fetch_plan_brute_force(spark, sf_dir):
             expected.append((k[0], k[1], endpoint, len(ids.get(k, ())), usable.get(k, False)))
     got = [tuple(r) for r in feeds.fetch_plan(spark, sf_dir).collect()]
     assert sorted(got) == sorted(expected)
+
+
+def test_late_retry_completes_older_snapshot(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    def land(name, rows_, keys):
+        # Made-up landed responses for the test.
+        ddl = ("response_id BIGINT, snapshot_id BIGINT, year INT, " + keys +
+               ", fetched_at STRING, status INT, body BINARY")
+        (spark.createDataFrame(rows_, ddl).withColumn("fetched_at", F.col("fetched_at").cast("timestamp"))
+         .write.parquet(f"{tmp_path}/{name}.parquet"))
+
+    ev = bytearray(b'[{"key": "2026a"}, {"key": "2026b"}]')
+    ok = bytearray(b"[]")
+    land("event_feed", [(1, 2026001, 2026, 0, "2026-03-01 00:00:00", 200, ev),
+                        (2, 2026002, 2026, 0, "2026-03-08 00:00:00", 200, ev)], "chunk INT")
+    land("match_feed", [(10, 2026001, 2026, "2026a", "2026-03-01 00:00:01", 200, ok),
+                        (11, 2026001, 2026, "2026b", "2026-03-01 00:00:02", 200, ok),
+                        (12, 2026002, 2026, "2026a", "2026-03-08 00:00:01", 200, ok),
+                        (13, 2026002, 2026, "2026b", "2026-03-08 00:00:02", 200, ok)], "event_key STRING")
+    land("award_feed", [(20, 2026001, 2026, "2026a", "2026-03-01 00:00:03", 200, ok),
+                        (21, 2026001, 2026, "2026b", "2026-03-01 00:00:04", 500, bytearray(b"<html>")),
+                        (22, 2026002, 2026, "2026a", "2026-03-08 00:00:03", 200, ok),
+                        (23, 2026002, 2026, "2026b", "2026-03-08 00:00:04", 429,
+                         bytearray(b'{"Error": "slow down"}')),
+                        (24, 2026001, 2026, "2026b", "2026-03-20 00:00:00", 200, ok)], "event_key STRING")
+    got = [tuple(r) for r in feeds.snapshot_selection(spark, str(tmp_path)).collect()]
+    assert got == [(2026, 2, 1, 2026001)]
+    plan = {(r[0], r[1], r[2]): (r[3], r[4]) for r in feeds.fetch_plan(spark, str(tmp_path)).collect()}
+    assert plan[(2026001, "2026b", "awards")] == (2, True)
+    assert plan[(2026002, "2026b", "awards")] == (1, False)
