@@ -13,6 +13,7 @@ import zlib
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -117,7 +118,8 @@ def odds_of(text: str, model: np.ndarray, known: dict[str, float]) -> float:
     if len(known) > CACHED_WORDS:
         known.clear()
     for w in set(words).difference(known):
-        known[w] = float(model[grams_of(w)].mean())
+        grams = grams_of(w)
+        known[w] = sum(map(model.item, grams)) / len(grams)
     total = np.concatenate([[0], np.cumsum([known[w] for w in words])])
     starts = passages_of(len(words))
     ends = np.minimum(starts + PASSAGE, len(words))
@@ -151,10 +153,11 @@ def toxicity(docs: DataFrame, model: np.ndarray) -> DataFrame:
     toxic. NULL counts as empty; texts without words get the corpus's share."""
 
     @F.pandas_udf("double")
-    def score(texts):
+    def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         known: dict[str, float] = {}
-        odds = np.array([odds_of(t, model, known) for t in texts], "float64")
-        return type(texts)(1 / (1 + np.exp(-np.clip(odds, -500, 500))))
+        for texts in batches:
+            odds = np.array([odds_of(t, model, known) for t in texts], "float64")
+            yield pd.Series(1 / (1 + np.exp(-np.clip(odds, -500, 500))))
 
     return docs.withColumn("score", score(text_of()))
 
