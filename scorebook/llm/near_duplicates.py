@@ -160,20 +160,24 @@ def near_groups(items: DataFrame, size: int = 5, percent: int = 80) -> DataFrame
         both = len(np.intersect1d(one, other, assume_unique=True))
         return 100 * both >= percent * (len(one) + len(other) - both)
 
+    # The draw is the same in all bands, so a group's buckets mostly draw the same few nodes.
     links = None
     groups = items.sparkSession.createDataFrame([], "node bigint, component bigint")
     turn = 0
     while True:
         now = staged(buckets.join(groups, "node", "left").select(
             "band", "node", F.coalesce("component", "node").alias("component")), "buckets")
-        draw = F.struct(F.xxhash64("component", "band", F.lit(turn)), F.xxhash64("node", F.lit(turn)),
+        draw = F.struct(F.xxhash64("component", F.lit(turn)), F.xxhash64("node", F.lit(turn)),
                         F.col("node").alias("leader"), F.col("component").alias("of"))
         leaders = staged(now.groupBy("band").agg(
             F.min(draw).alias("drawn"), F.min("component").alias("low"), F.max("component").alias("high"))
             .where("low < high").select("band", "drawn.leader", "drawn.of"), "leaders")
+        buckets = now.drop("component").join(leaders.select("band"), "band", "left_semi")
         pairs = staged(now.join(leaders, "band").where("component != of").select(
             F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b")).distinct(), "pairs")
         close = staged(_similar(pairs, signatures, "signature", likely), "close-pairs")
+        if not close.head(1):
+            break
         ends = close.select(F.explode(F.array("a", "b")).alias("node")).distinct()
         sets = staged(items.join(staged(ends, "ends"), "node", "left_semi").select("node", "text")
                       .mapInArrow(sets_of, "node bigint, hashes binary"), "shingle-sets")
