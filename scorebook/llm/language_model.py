@@ -26,6 +26,8 @@ ORDER, MAX_NODES = 5, 1_500_000
 FREQUENT = 100_000
 LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 END = "\n"
+#: Bytes of text that a task works on at once; a longer text is taken alone.
+SLICE = 4 << 20
 CHUNK = 1 << 20
 
 
@@ -34,6 +36,20 @@ def words_of(text: str) -> list[bytes]:
     return text.encode("utf-8", "replace").translate(LOWER).split()
 
 
+def slices_of(texts: pa.Array) -> Iterator[list[list[bytes]]]:
+    """The words of all texts, a few megabytes of text at a time."""
+    part, size = [], 0
+    for text in texts:
+        value = text.as_py()
+        if part and size + len(value) > SLICE:
+            yield part
+            part, size = [], 0
+        part.append(words_of(value))
+        size += len(value)
+    if part:
+        yield part
+
+
 def grams_of(texts: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
     """For each byte of the texts (words joined by spaces and closed by a line feed), the byte with
     its ``ORDER`` predecessors as one integer; and the number of bytes of each text."""
@@ -146,9 +162,9 @@ def train(docs: DataFrame, max_nodes: int = MAX_NODES) -> Trie:
     corpus; the model that is sent to the tasks has at most ``max_nodes`` nodes."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys, _ = grams_of([words_of(t.as_py()) for t in batch.column("text")])
-            yield pa.RecordBatch.from_arrays([*map(pa.array, np.unique(keys, return_counts=True))],
-                                             ["key", "n"])
+            for part in slices_of(batch.column("text")):
+                found = np.unique(grams_of(part)[0], return_counts=True)
+                yield pa.RecordBatch.from_arrays([*map(pa.array, found)], ["key", "n"])
 
     level = docs.select("text").mapInArrow(count, "key bigint, n bigint")
     levels = []
@@ -207,17 +223,18 @@ def scores(docs: DataFrame, training: Column, max_nodes: int = MAX_NODES) -> Dat
         logs = {w: float(np.log10(n + 0.5)) - space for w, n in known.items()}
         end = END.encode()
         for batch in batches:
-            rows = []
-            for text in batch.column("text"):
-                words = words_of(text.as_py())
-                keys, _ = grams_of([words])
-                chance = sum(float(trie.score(keys[i:i + CHUNK]).sum()) for i in range(0, len(keys), CHUNK))
-                words.append(end)
-                rare = [w for w in words if w not in logs]
-                base = sum(logs[w] for w in words if w in logs)
-                rows.append((len(words), len(words) - len(rare), base, chance,
-                             list(Counter(w.decode() for w in rare).items())))
-            n, seen, base, chance, rare = zip(*rows) if rows else ((),) * 5
+            rows, chance = [], []
+            for part in slices_of(batch.column("text")):
+                keys, sizes = grams_of(part)
+                each = np.concatenate([trie.score(keys[i:i + CHUNK]) for i in range(0, len(keys), CHUNK)])
+                chance.extend(np.add.reduceat(each, np.cumsum(sizes) - sizes))
+                for words in part:
+                    words.append(end)
+                    found = [*map(logs.get, words)]
+                    rare = [w.decode() for w, x in zip(words, found) if x is None] if None in found else []
+                    rows.append((len(words), len(words) - len(rare), sum(filter(None, found)),
+                                 list(Counter(rare).items())))
+            n, seen, base, rare = zip(*rows) if rows else ((),) * 4
             pair = pa.struct([("word", pa.string()), ("times", pa.int64())])
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(n, pa.int64()), pa.array(seen, pa.int64()),
