@@ -23,11 +23,12 @@ def _named(a: Archive) -> DataFrame:
 def award_winners_by_name(spark: SparkSession, root: str,
                           pattern: str = DEFAULT_PATTERN) -> DataFrame:
     """Recipients of awards whose stored name matches a case-insensitive LIKE pattern,
-    newest season first."""
+    newest season first. ``%`` is any run of characters and ``_`` any one; a backslash is
+    itself."""
     a = Archive(spark, root)
-    codes = _named(a).where(F.col("stored_name").ilike(pattern)).select("award_type")
+    codes = _named(a).where(F.col("stored_name").ilike(pattern.replace("\\", "\\\\"))).select("award_type")
     return (a.awards.join(codes, "award_type", "left_semi")
-            .select("year", "event_key", "team_key").orderBy(F.desc("year")))
+            .select("year", "event_key", "team_key").orderBy(F.desc("year"), "event_key", "team_key"))
 
 
 AWARD_WINNERS_BY_TYPE_SQL = """
@@ -42,7 +43,7 @@ def award_winners_by_type(spark: SparkSession, root: str, award_type: int = 0) -
     codes = a.award_types.where(F.col("award_type") == award_type).select("award_type")
     return (a.awards.where(F.col("award_type") == award_type)
             .join(codes, "award_type", "left_semi")
-            .select("year", "event_key", "team_key").orderBy(F.desc("year")))
+            .select("year", "event_key", "team_key").orderBy(F.desc("year"), "event_key", "team_key"))
 
 
 TEAM_AWARD_COUNTS_SQL = """

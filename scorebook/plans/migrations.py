@@ -35,12 +35,14 @@ def split_breakdowns(spark: SparkSession, matches_path: str,
     if BREAKDOWN_COLUMN not in wide.columns:
         return None
     (wide.select("key", "year", BREAKDOWN_COLUMN).sortWithinPartitions("year", "key")
-     .write.mode("overwrite").partitionBy("year").parquet(breakdowns_path))
+     .write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .partitionBy("year").parquet(breakdowns_path))
     staged = f"{matches_path.rstrip('/')}.split-{spark.sparkContext.applicationId}"
     narrow = wide.drop(BREAKDOWN_COLUMN)
     narrow.write.mode("overwrite").partitionBy("year").parquet(staged)
-    spark.read.parquet(staged).select(*narrow.columns).write.mode("overwrite") \
-        .partitionBy("year").parquet(matches_path)
+    # Static: files of an unpartitioned table, which still hold the column, must go as well.
+    (spark.read.parquet(staged).select(*narrow.columns).write.mode("overwrite")
+     .option("partitionOverwriteMode", "static").partitionBy("year").parquet(matches_path))
     remove_own_folder(spark, staged)
     return spark.read.parquet(breakdowns_path).select("key", "year", BREAKDOWN_COLUMN)
 

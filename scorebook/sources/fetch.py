@@ -20,6 +20,7 @@ import urllib.request
 from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
+from http.client import HTTPException
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -29,7 +30,8 @@ from pyspark.sql import functions as F
 from scorebook.operators.flatten import flatten_events
 
 RESPONSE_DDL = "fetched_at TIMESTAMP, status INT, body BINARY"
-RETRY_STATUSES = {429, 500, 502, 503, 504}
+#: 599 stands for a network error.
+RETRY_STATUSES = {429, 500, 502, 503, 504, 599}
 
 
 def _get(url: str, headers: dict[str, str], timeout: float) -> tuple[int, bytes]:
@@ -42,7 +44,7 @@ def _get(url: str, headers: dict[str, str], timeout: float) -> tuple[int, bytes]
         return int(e.code), e.read() or b""
     except FileNotFoundError:
         return 404, b""
-    except (urllib.error.URLError, TimeoutError, ConnectionError) as e:
+    except (urllib.error.URLError, TimeoutError, ConnectionError, HTTPException) as e:
         if isinstance(getattr(e, "reason", None), FileNotFoundError):
             return 404, b""
         return 599, str(e).encode("utf-8", errors="replace")

@@ -35,9 +35,17 @@ REQUIRED_FIELDS = {
 }
 
 
+def is_json_array(text: Column) -> Column:
+    """Whether the whole text is one JSON array. The parser stops after the first value, so the
+    text is read as the first of two elements: anything after the array then spoils the second."""
+    pair = F.from_json(F.concat(F.lit("["), text, F.lit(",1]")), "array<string>",
+                       {"allowSingleQuotes": "false"})
+    return F.ltrim(text).startswith("[") & F.coalesce(F.size(pair) == 2, F.lit(False))
+
+
 def usable_flag() -> Column:
-    """Status 200 and a body that parses as a JSON array."""
-    return (F.col("status") == 200) & F.from_json(utf8_text("body"), "array<string>").isNotNull()
+    """Status 200 and a body that is a JSON array."""
+    return (F.col("status") == 200) & F.coalesce(is_json_array(utf8_text("body")), F.lit(False))
 
 
 def decode(feed: DataFrame) -> DataFrame:
@@ -52,7 +60,8 @@ def decode(feed: DataFrame) -> DataFrame:
            .withColumn("elements", F.from_json(F.col("text"), "array<string>")))
     if "usable" in feed.columns:
         return out
-    return out.withColumn("usable", (F.col("status") == 200) & F.col("elements").isNotNull())
+    return out.withColumn("usable", (F.col("status") == 200)
+                          & F.coalesce(is_json_array(F.col("text")), F.lit(False)))
 
 
 def latest_first() -> Column:

@@ -3,7 +3,7 @@ import json
 import pytest
 
 import brute_feeds as brute
-from conftest import _norm, assert_same_rows, rows_of_spark
+from comparing import _norm, assert_same_rows, rows_of_spark
 from scorebook.plans import feeds
 
 FLAT = ["flatten_events", "flatten_matches", "explode_awards", "flatten_teams", "snapshot_selection",
