@@ -4,7 +4,7 @@ full shingle sets decide.
 Texts with equal shingle sets are one node. Nodes whose signatures agree in a band share a
 bucket. A bucket is not searched pair by pair: in each round one of its nodes is compared with
 all that are not yet connected to it, and what is found connects whole groups, so a group of any
-size takes few comparisons for each text. Rounds go on until one finds nothing new.
+size takes few comparisons for each text. Rounds go on until a later one finds nothing new.
 """
 
 from __future__ import annotations
@@ -160,14 +160,17 @@ def near_groups(items: DataFrame, size: int = 5, percent: int = 80) -> DataFrame
         both = len(np.intersect1d(one, other, assume_unique=True))
         return 100 * both >= percent * (len(one) + len(other) - both)
 
-    # The draw is the same in all bands, so a group's buckets mostly draw the same few nodes.
+    # At first the draw is the same in all bands, so that a group's buckets draw the same few nodes.
+    # Later, few buckets are left and each draws on its own; every component in it has the same
+    # chance, so a text that is only linked with some of a large group is compared with all of it.
     links = None
     groups = items.sparkSession.createDataFrame([], "node bigint, component bigint")
     turn = 0
     while True:
         now = staged(buckets.join(groups, "node", "left").select(
             "band", "node", F.coalesce("component", "node").alias("component")), "buckets")
-        draw = F.struct(F.xxhash64("component", F.lit(turn)), F.xxhash64("node", F.lit(turn)),
+        salt = F.col("band") if turn else F.lit(0)
+        draw = F.struct(F.xxhash64("component", salt, F.lit(turn)), F.xxhash64("node", F.lit(turn)),
                         F.col("node").alias("leader"), F.col("component").alias("of"))
         leaders = staged(now.groupBy("band").agg(
             F.min(draw).alias("drawn"), F.min("component").alias("low"), F.max("component").alias("high"))
@@ -176,16 +179,15 @@ def near_groups(items: DataFrame, size: int = 5, percent: int = 80) -> DataFrame
         pairs = staged(now.join(leaders, "band").where("component != of").select(
             F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b")).distinct(), "pairs")
         close = staged(_similar(pairs, signatures, "signature", likely), "close-pairs")
-        if not close.head(1):
-            break
         ends = close.select(F.explode(F.array("a", "b")).alias("node")).distinct()
         sets = staged(items.join(staged(ends, "ends"), "node", "left_semi").select("node", "text")
                       .mapInArrow(sets_of, "node bigint, hashes binary"), "shingle-sets")
         new = staged(_similar(close, sets, "hashes", linked), "new-links")
-        if not new.head(1):
+        if new.head(1):
+            links = new if links is None else links.unionByName(new)
+            groups = components(links)
+        elif turn:
             break
-        links = new if links is None else links.unionByName(new)
-        groups = components(links)
         turn += 1
     found = member.join(groups.withColumnRenamed("node", "first"), "first", "left").select(
         "node", F.coalesce("component", "first").alias("component"))
