@@ -163,7 +163,7 @@ def near_groups(items: DataFrame, size: int = 5, percent: int = 80) -> DataFrame
     # At first the draw is the same in all bands, so that a group's buckets draw the same few nodes.
     # Later, few buckets are left and each draws on its own; every component in it has the same
     # chance, so a text that is only linked with some of a large group is compared with all of it.
-    links = None
+    links = tested = None
     groups = items.sparkSession.createDataFrame([], "node bigint, component bigint")
     turn = 0
     while True:
@@ -176,8 +176,12 @@ def near_groups(items: DataFrame, size: int = 5, percent: int = 80) -> DataFrame
             F.min(draw).alias("drawn"), F.min("component").alias("low"), F.max("component").alias("high"))
             .where("low < high").select("band", "drawn.leader", "drawn.of"), "leaders")
         buckets = now.drop("component").join(leaders.select("band"), "band", "left_semi")
-        pairs = staged(now.join(leaders, "band").where("component != of").select(
-            F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b")).distinct(), "pairs")
+        pairs = now.join(leaders, "band").where("component != of").select(
+            F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b")).distinct()
+        if tested is not None:
+            pairs = pairs.join(tested, ["a", "b"], "left_anti")
+        pairs = staged(pairs, "pairs")
+        tested = pairs if tested is None else tested.unionByName(pairs)
         close = staged(_similar(pairs, signatures, "signature", likely), "close-pairs")
         ends = close.select(F.explode(F.array("a", "b")).alias("node")).distinct()
         sets = staged(items.join(staged(ends, "ends"), "node", "left_semi").select("node", "text")
