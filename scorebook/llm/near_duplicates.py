@@ -16,7 +16,7 @@ from math import comb
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorebook.llm.staging import staged, table, text_of
@@ -74,20 +74,24 @@ def _sketches(items: DataFrame, size: int) -> DataFrame:
             for text in batch.column("text"):
                 found = shingles(text.as_py(), size)
                 if not len(found):
-                    rows.append((0, None, None, None))
+                    rows.append((0, None, None))
                     continue
-                values = signature(found)
-                bands = (values.reshape(BANDS, ROWS) * ODD[:ROWS]).sum(1) + ODD[:BANDS]
                 rows.append((len(found), blake2b(found.tobytes(), digest_size=16).digest(),
-                             (bands * ODD[-1]).view("int64"), values.astype("<u2").tobytes()))
-            n, key, bands, values = zip(*rows) if rows else ((),) * 4
+                             signature(found).astype("<u2").tobytes()))
+            n, key, values = zip(*rows) if rows else ((),) * 3
             yield pa.RecordBatch.from_arrays(
                 [batch.column("node"), pa.array(n, pa.int64()), pa.array(key, pa.binary()),
-                 pa.array(bands, pa.list_(pa.int64())), pa.array(values, pa.binary())],
-                ["node", "n_shingles", "same", "bands", "signature"])
+                 pa.array(values, pa.binary())], ["node", "n_shingles", "same", "signature"])
 
     return items.select("node", "text").mapInArrow(
-        run, "node bigint, n_shingles bigint, same binary, bands array<bigint>, signature binary")
+        run, "node bigint, n_shingles bigint, same binary, signature binary")
+
+
+def bands_of(signatures: Column) -> Column:
+    """A hash of each band of a signature, which holds two bytes for each value."""
+    width = 2 * ROWS
+    return F.array(*[F.xxhash64(F.substring(signatures, i * width + 1, width), F.lit(i))
+                     for i in range(BANDS)])
 
 
 def _similar(pairs: DataFrame, nodes: DataFrame, column: str, test) -> DataFrame:
@@ -134,14 +138,14 @@ def near_groups(items: DataFrame, size: int = 5, percent: int = 80) -> DataFrame
     filled = sketches.where("n_shingles > 0")
     same = staged(filled.groupBy("same").agg(F.min("node").alias("first")), "same-sets")
     member = staged(filled.select("node", "same").join(same, "same").select("node", "first"), "members")
-    nodes = filled.join(member.where("node = first").select("node"), "node", "left_semi")
-
-    spread = nodes.select("node", F.explode("bands").alias("band"))
+    firsts = member.where("node = first").select("node")
+    spread = (filled.select("node", bands_of(F.col("signature")).alias("bands"))
+              .join(firsts, "node", "left_semi").select("node", F.explode("bands").alias("band")))
     shared = staged(spread.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band"),
                     "shared-bands")
     buckets = staged(spread.join(shared, "band", "left_semi"), "buckets")
     busy = buckets.select("node").distinct()
-    signatures = staged(nodes.join(busy, "node", "left_semi").select("node", "signature"), "signatures")
+    signatures = staged(filled.select("node", "signature").join(busy, "node", "left_semi"), "signatures")
 
     def sets_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

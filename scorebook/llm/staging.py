@@ -20,7 +20,7 @@ def staged(df: DataFrame, job: str) -> DataFrame:
     numbers stay fixed, lost executors lose nothing, and the planner knows the size.
     """
     path = job_dir(df.sparkSession, job)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
