@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorebook.llm.staging import staged, table, text_of
+from scorebook.session import job_dir, remove_own_folder
 
 BANDS, ROWS = 40, 6
 #: Signature values compared between two tests of a pair, and the chance, at which it is dropped,
@@ -168,17 +169,21 @@ def near_groups(items: DataFrame, size: int = 5, percent: int = 80) -> DataFrame
     # Later, few buckets are left and each draws on its own; every component in it has the same
     # chance, so a text that is only linked with some of a large group is compared with all of it.
     links = tested = None
-    groups = items.sparkSession.createDataFrame([], "node bigint, component bigint")
-    turn = 0
+    spark = items.sparkSession
+    groups = spark.createDataFrame([], "node bigint, component bigint")
+    turn, folder = 0, None
     while True:
+        last, folder = folder, job_dir(spark, "round")
         now = staged(buckets.join(groups, "node", "left").select(
-            "band", "node", F.coalesce("component", "node").alias("component")), "buckets")
+            "band", "node", F.coalesce("component", "node").alias("component")), "buckets", folder)
+        if last:
+            remove_own_folder(spark, last)
         salt = F.col("band") if turn else F.lit(0)
         draw = F.struct(F.xxhash64("component", salt, F.lit(turn)), F.xxhash64("node", F.lit(turn)),
                         F.col("node").alias("leader"), F.col("component").alias("of"))
         leaders = staged(now.groupBy("band").agg(
             F.min(draw).alias("drawn"), F.min("component").alias("low"), F.max("component").alias("high"))
-            .where("low < high").select("band", "drawn.leader", "drawn.of"), "leaders")
+            .where("low < high").select("band", "drawn.leader", "drawn.of"), "leaders", folder)
         buckets = now.drop("component").join(leaders.select("band"), "band", "left_semi")
         pairs = now.join(leaders, "band").where("component != of").select(
             F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b")).distinct()
@@ -186,10 +191,10 @@ def near_groups(items: DataFrame, size: int = 5, percent: int = 80) -> DataFrame
             pairs = pairs.join(tested, ["a", "b"], "left_anti")
         pairs = staged(pairs, "pairs")
         tested = pairs if tested is None else tested.unionByName(pairs)
-        close = staged(_similar(pairs, signatures, "signature", likely), "close-pairs")
+        close = staged(_similar(pairs, signatures, "signature", likely), "close-pairs", folder)
         ends = close.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-        sets = staged(items.join(staged(ends, "ends"), "node", "left_semi").select("node", "text")
-                      .mapInArrow(sets_of, "node bigint, hashes binary"), "shingle-sets")
+        sets = staged(items.join(staged(ends, "ends", folder), "node", "left_semi").select("node", "text")
+                      .mapInArrow(sets_of, "node bigint, hashes binary"), "shingle-sets", folder)
         new = staged(_similar(close, sets, "hashes", linked), "new-links")
         if new.head(1):
             links = new if links is None else links.unionByName(new)
@@ -197,6 +202,7 @@ def near_groups(items: DataFrame, size: int = 5, percent: int = 80) -> DataFrame
         elif turn:
             break
         turn += 1
+    remove_own_folder(spark, folder)
     found = member.join(groups.withColumnRenamed("node", "first"), "first", "left").select(
         "node", F.coalesce("component", "first").alias("component"))
     return sketches.select("node", "n_shingles").join(found, "node", "left").select(

@@ -13,13 +13,14 @@ from scorebook.session import job_dir
 SPACE = r"\x20\x09-\x0D"
 
 
-def staged(df: DataFrame, job: str) -> DataFrame:
-    """Write ``df`` once to a new folder under the shared checkpoint folder and read it back.
+def staged(df: DataFrame, job: str, folder: str | None = None) -> DataFrame:
+    """Write ``df`` once to a new folder under the shared checkpoint folder, or under ``folder``,
+    which the caller removes, and read it back.
 
     This cuts the lineage: later steps do not recompute ``df``, values such as generated row
     numbers stay fixed, lost executors lose nothing, and the planner knows the size.
     """
-    path = job_dir(df.sparkSession, job)
+    path = f"{folder}/{job}" if folder else job_dir(df.sparkSession, job)
     df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
