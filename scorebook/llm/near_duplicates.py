@@ -2,8 +2,8 @@
 full shingle sets decide.
 
 Texts with equal shingle sets are one node. Nodes whose signatures agree in a band share a
-bucket. A bucket is not searched pair by pair: in each round one of its nodes is compared with
-all that are not yet connected to it, and what is found connects whole groups, so a group of any
+bucket. A bucket is not searched pair by pair: in each round a few of its nodes are compared with
+all that are not yet connected to them, and what is found connects whole groups, so a group of any
 size takes few comparisons for each text. Rounds go on until a later one finds nothing new.
 """
 
@@ -26,6 +26,8 @@ BANDS, ROWS = 40, 6
 #: Signature values compared between two tests of a pair, and the chance, at which it is dropped,
 #: that it is similar enough after all.
 BATCH, MISS = 48, 1e-6
+#: Nodes of a bucket that the rounds after the first compare with its others at once.
+DRAWS = 8
 LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 ODD = np.random.default_rng(1).integers(0, 1 << 63, 64, dtype="uint64") * 2 + 1
 FACTORS, TERMS = np.random.default_rng(2).integers(0, 1 << 32, (2, BANDS * ROWS), dtype="uint32")
@@ -178,12 +180,14 @@ def near_groups(items: DataFrame, size: int = 5, percent: int = 80) -> DataFrame
             "band", "node", F.coalesce("component", "node").alias("component")), "buckets", folder)
         if last:
             remove_own_folder(spark, last)
-        salt = F.col("band") if turn else F.lit(0)
-        draw = F.struct(F.xxhash64("component", salt, F.lit(turn)), F.xxhash64("node", F.lit(turn)),
-                        F.col("node").alias("leader"), F.col("component").alias("of"))
+        draws = [F.min(F.struct(F.xxhash64("component", F.col("band") if turn else F.lit(0), F.lit(turn), F.lit(i)),
+                                F.xxhash64("node", F.lit(turn), F.lit(i)),
+                                F.col("node").alias("leader"), F.col("component").alias("of")))
+                 for i in range(DRAWS if turn else 1)]
         leaders = staged(now.groupBy("band").agg(
-            F.min(draw).alias("drawn"), F.min("component").alias("low"), F.max("component").alias("high"))
-            .where("low < high").select("band", "drawn.leader", "drawn.of"), "leaders", folder)
+            F.array(*draws).alias("drawn"), F.min("component").alias("low"), F.max("component").alias("high"))
+            .where("low < high").select("band", F.explode("drawn").alias("drawn"))
+            .select("band", "drawn.leader", "drawn.of").distinct(), "leaders", folder)
         buckets = now.drop("component").join(leaders.select("band"), "band", "left_semi")
         pairs = now.join(leaders, "band").where("component != of").select(
             F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b")).distinct()
