@@ -13,7 +13,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -85,6 +84,13 @@ class Table:
         mixed = keys.astype("uint64") * np.uint64(0x9E3779B97F4A7C15)
         return ((mixed >> np.uint64(64 - self.bits)).astype("int64") + turn) & ((1 << self.bits) - 1)
 
+    @classmethod
+    def of(cls, state: dict) -> Table:
+        """The table with the attributes ``state``."""
+        table = cls.__new__(cls)
+        table.__dict__.update(state)
+        return table
+
     def find(self, keys: np.ndarray) -> np.ndarray:
         """The place of each key, or -1."""
         out = self.slots[self._spot(keys, 0)]
@@ -129,6 +135,17 @@ class Trie:
             below = keys, counts, contexts, total, kinds
         self.unseen = -np.log10(256 - (below and len(levels[0][0]) or 0))
 
+    def state(self) -> dict:
+        """The trie as arrays and plain containers, which a process without this module can read."""
+        return self.__dict__ | {k: [t.__dict__ for t in getattr(self, k)] for k in ("grams", "contexts")}
+
+    @classmethod
+    def of(cls, state: dict) -> Trie:
+        """The trie whose ``state`` was taken."""
+        trie = cls.__new__(cls)
+        trie.__dict__.update(state | {k: [Table.of(t) for t in state[k]] for k in ("grams", "contexts")})
+        return trie
+
     def score(self, keys: np.ndarray) -> np.ndarray:
         """log10 of each byte's probability, for the integers of ``grams_of``."""
         out = np.zeros(len(keys), "float64")
@@ -213,14 +230,15 @@ def scores(docs: DataFrame, training: Column, max_nodes: int = MAX_NODES) -> Dat
     counts = word_counts(learned)
     total, kinds = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     common = {r.word.encode(): r.n for r in counts.orderBy(F.desc("n"), "word").limit(FREQUENT).collect()}
-    everywhere = docs.sparkSession.sparkContext.broadcast(
-        cloudpickle.dumps((train(learned, max_nodes), common)))
     space = float(np.log10(total + 0.5 * (kinds + 1)))
+    # Of plain values, so that each Python process reads the model once, not once for each task.
+    everywhere = docs.sparkSession.sparkContext.broadcast(
+        (train(learned, max_nodes).state(), {w: float(np.log10(n + 0.5)) - space for w, n in common.items()}))
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trie, known = cloudpickle.loads(everywhere.value)
-        logs = {w: float(np.log10(n + 0.5)) - space for w, n in known.items()}
+        state, logs = everywhere.value
+        trie = Trie.of(state)
         end = END.encode()
         for batch in batches:
             rows, chance = [], []
