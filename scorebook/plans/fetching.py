@@ -1,50 +1,77 @@
-"""Landing fresh API responses for chosen seasons."""
+"""Landing fresh API responses for chosen seasons, ready for the season and roster loads."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorebook.sources.archive import Archive
-from scorebook.sources.fetch import (REQUEST_COLUMNS, event_requests, fetch, season_requests,
-                                     team_page_requests)
-
-
-def api_fetch_events(spark: SparkSession, root: str, base_url: str,
-                     headers: dict[str, str] | None = None, threads: int = 4,
-                     partitions: int | None = None) -> DataFrame:
-    """Fetch the per-event match and award responses of every event the landed event lists
-    name, in parallel across the cluster; returns the landed rows."""
-    reqs = event_requests(Archive(spark, root).feed("event_feed"))
-    return fetch(reqs, base_url, headers, threads=threads, partitions=partitions)
-
-
-def refresh_requests(spark: SparkSession, root: str, years: list[int] | None = None,
-                     pages: int | None = None) -> DataFrame:
-    """Every request a refresh of the chosen seasons makes: each season's event list, the
-    match and award lists of every event the landed lists name for those seasons, and the
-    team pages ``0 .. pages - 1`` (default: one past the largest page landed so far, so the
-    reader can find the empty page that ends the list)."""
-    a = Archive(spark, root)
-    ev = a.feed("event_feed")
-    if years is not None:
-        ev = ev.where(F.col("year").isin(years))
-    seasons = season_requests(ev.select("year").distinct())
-    per_event = event_requests(ev).select(
-        "endpoint", "path", "year", "event_key", F.lit(None).cast("int").alias("page")).distinct()
-    if pages is None:
-        top = a.feed("team_pages").agg(F.max("page")).first()[0]
-        pages = (top + 2) if top is not None else 1
-    team = team_page_requests(spark.range(pages).select(F.col("id").cast("int").alias("page")))
-    return seasons.select(*REQUEST_COLUMNS).unionByName(per_event.select(*REQUEST_COLUMNS)) \
-        .unionByName(team.select(*REQUEST_COLUMNS))
-
-
-def api_fetch_refresh(spark: SparkSession, root: str, base_url: str,
-                      years: list[int] | None = None, headers: dict[str, str] | None = None,
-                      threads: int = 4, partitions: int | None = None) -> DataFrame:
-    """Fetch, in parallel across the cluster, every request of a refresh of the chosen
-    seasons (event lists, per-event matches and awards, team pages); returns landed rows
-    with the request's endpoint and keys, status and raw body."""
-    return fetch(refresh_requests(spark, root, years), base_url, headers, threads=threads,
-                 partitions=partitions)
+from scorebook import schemas
+from scorebook.plans.feeds import kept_pages
+from scorebook.sources.archive import FEED_TABLES, read_table, read_table_or_none, table_path
+from scorebook.sources.fetch import event_requests, fetch, season_requests, team_page_requests
+
+
+def _next_id(spark: SparkSession, landing: str, name: str, column: str, year: int | None = None) -> int:
+    """One above the largest ``column`` landed so far (for ``year``)."""
+    feed = read_table_or_none(spark, landing, name)
+    if feed is not None and year is not None:
+        feed = feed.where(F.col("year") == year)
+    top = feed.agg(F.max(column)).first()[0] if feed is not None else None
+    return (top if top is not None else (year or 0) * 1000) + 1
+
+
+def _land(responses: DataFrame, landing: str, name: str) -> None:
+    (responses.select(*schemas.columns(FEED_TABLES[name]))
+     .write.mode("append").parquet(table_path(landing, name)))
+
+
+def land_seasons(spark: SparkSession, landing: str, base_url: str, years: list[int],
+                 headers: dict[str, str] | None = None, threads: int = 4,
+                 partitions: int | None = None) -> list[int]:
+    """Fetch the event lists of ``years``, then the matches and awards of every event that these
+    lists name, and append the responses to the response tables under ``landing``, which may
+    not exist yet. Each season gets a new snapshot, whose ids are returned; a run that stops early
+    leaves an incomplete snapshot, which no load applies."""
+    snapshots = {y: _next_id(spark, landing, "event_feed", "snapshot_id", y) for y in sorted(set(years))}
+    if not snapshots:
+        return []
+    spread = partitions or spark.sparkContext.defaultParallelism
+    seasons = spark.createDataFrame([*snapshots.items()], "year INT, snapshot_id BIGINT")
+    lists = season_requests(seasons).join(seasons, "year").withColumn("chunk", F.lit(0))
+    _land(fetch(lists, base_url, headers, threads, partitions=spread), landing, "event_feed")
+    new = F.col("snapshot_id").isin([*snapshots.values()])
+    requests = event_requests(read_table(spark, landing, "event_feed").where(new))
+    for endpoint, name in (("matches", "match_feed"), ("awards", "award_feed")):
+        _land(fetch(requests.where(F.col("endpoint") == endpoint), base_url, headers, threads,
+                    partitions=spread), landing, name)
+    return [*snapshots.values()]
+
+
+def land_teams(spark: SparkSession, landing: str, base_url: str,
+               headers: dict[str, str] | None = None, threads: int = 4, block: int = 16) -> int:
+    """Fetch the team list, ``block`` pages at a time until one is missing or empty, and append
+    the pages to the response table under ``landing`` as a new crawl, whose id is returned."""
+    crawl, end = _next_id(spark, landing, "team_pages", "crawl_id"), 0
+    while True:
+        pages = spark.range(end, end + block).select(F.col("id").cast("int").alias("page"))
+        requests = team_page_requests(pages).withColumn("crawl_id", F.lit(crawl).cast("bigint"))
+        _land(fetch(requests, base_url, headers, threads), landing, "team_pages")
+        end += block
+        landed = read_table(spark, landing, "team_pages").where(F.col("crawl_id") == crawl)
+        if kept_pages(landed).count() < end:
+            return crawl
+
+
+def land_refresh(spark: SparkSession, landing: str, base_url: str, years: list[int],
+                 headers: dict[str, str] | None = None, threads: int = 4,
+                 partitions: int | None = None) -> DataFrame:
+    """Land the chosen seasons and the team list; returns the rows that this run landed, with the
+    table they are in as ``source``."""
+    snapshots = land_seasons(spark, landing, base_url, years, headers, threads, partitions)
+    crawl = land_teams(spark, landing, base_url, headers, threads)
+    out = read_table(spark, landing, "team_pages").where(F.col("crawl_id") == crawl).withColumn(
+        "source", F.lit("team_pages"))
+    for name in ("event_feed", "match_feed", "award_feed") if snapshots else ():
+        rows = read_table(spark, landing, name).where(F.col("snapshot_id").isin(snapshots))
+        out = out.unionByName(rows.withColumn("source", F.lit(name)), allowMissingColumns=True)
+    return out

@@ -32,6 +32,8 @@ from scorebook.operators.flatten import flatten_events
 RESPONSE_DDL = "fetched_at TIMESTAMP, status INT, body BINARY"
 #: 599 stands for a network error.
 RETRY_STATUSES = {429, 500, 502, 503, 504, 599}
+#: Responses that a task holds at once.
+HELD = 32
 
 
 def _get(url: str, headers: dict[str, str], timeout: float) -> tuple[int, bytes]:
@@ -75,7 +77,7 @@ def fetch(requests: DataFrame, base_url: str, headers: dict[str, str] | None = N
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with ThreadPoolExecutor(max_workers=threads) as pool:
-            for batch in batches:
+            for batch in (b.slice(i, HELD) for b in batches for i in range(0, b.num_rows, HELD)):
                 paths = batch.column("path").to_pylist()
                 answers = list(pool.map(
                     lambda p: fetch_one(base + p.lstrip("/"), headers, timeout, retries, backoff),
@@ -94,9 +96,6 @@ def fetch(requests: DataFrame, base_url: str, headers: dict[str, str] | None = N
     return landed.withColumn("response_id", F.xxhash64("path", "fetched_at"))
 
 
-REQUEST_COLUMNS = ["endpoint", "path", "year", "event_key", "page"]
-
-
 def season_requests(years: DataFrame) -> DataFrame:
     """Event-list requests, one per season in ``years`` (a ``year`` column)."""
     return years.select(F.lit("events").alias("endpoint"),

@@ -1,3 +1,7 @@
+import json
+
+from scorebook.plans.fetching import land_refresh, land_seasons
+from scorebook.plans.loads import season_load, team_snapshot_load
 from scorebook.sources import fetch
 
 
@@ -21,19 +25,30 @@ def test_retries_then_lands_last_answer(monkeypatch):
     assert (status, body) == (500, b"e2")
 
 
-def test_refresh_requests(spark):
-    import os
-
-    from scorebook.plans import feeds
-    from scorebook.plans.fetching import refresh_requests
-    from scorebook.sources.archive import Archive
-
-    sf = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
-    reqs = refresh_requests(spark, sf)
-    by = {r["endpoint"]: r["count"] for r in reqs.groupBy("endpoint").count().collect()}
-    a = Archive(spark, sf)
-    years = a.feed("event_feed").select("year").distinct().count()
-    events = feeds.listed_events(a.feed("event_feed")).select("event_key").distinct().count()
-    top = a.feed("team_pages").agg({"page": "max"}).first()[0]
-    assert by == {"events": years, "matches": events, "awards": events, "teams": top + 2}
-    assert reqs.select("path").distinct().count() == reqs.count()
+def test_first_fetch_of_a_season_can_be_loaded(spark, tmp_path):
+    """Nothing was landed or stored before; the responses are made up for the test."""
+    api, landing = tmp_path / "api", str(tmp_path / "landing")
+
+    def answer(path, rows):
+        (api / path).parent.mkdir(parents=True, exist_ok=True)
+        (api / path).write_text(json.dumps(rows))
+
+    keys = [f"2024e{i}" for i in range(40)]
+    answer("events/2024", [{"key": k, "name": k, "event_code": k[4:], "event_type": 0, "year": 2024} for k in keys])
+    side = {"team_keys": ["frc1"], "score": 3}
+    for k in keys:
+        answer(f"event/{k}/matches", [{"key": f"{k}_qm1", "event_key": k, "comp_level": "qm", "match_number": 1,
+                                       "alliances": {"red": side, "blue": side}}])
+        answer(f"event/{k}/awards", [{"award_type": 1, "event_key": k, "name": "Winner", "year": 2024,
+                                      "recipient_list": [{"team_key": "frc1", "awardee": None}]}])
+    for page in range(19):
+        answer(f"teams/{page}", [{"key": f"frc{500 * page + 1}", "team_number": 500 * page + 1}])
+    answer("teams/19", [])
+
+    rows = land_refresh(spark, landing, f"file://{api}", [2024])
+    assert {r["source"]: r["count"] for r in rows.where("status = 200").groupBy("source").count().collect()} == {
+        "event_feed": 1, "match_feed": 40, "award_feed": 40, "team_pages": 20}
+    loaded = {r["table_name"]: r["rows"] for r in season_load(spark, landing).collect()}
+    assert loaded == {"events": 40, "matches": 40, "breakdowns": 40, "awards": 40, "award_types": 1}
+    assert team_snapshot_load(spark, landing).count() == 19
+    assert land_seasons(spark, landing, f"file://{api}", [2024]) == [2024002]
