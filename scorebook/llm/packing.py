@@ -1,8 +1,9 @@
 """Packing documents into training sequences: concatenate and cut.
 
-Documents are tokenized once, each with its place in its own partition. A running sum over the
-partitions' token totals then gives every document its place in the whole stream, which is cut
-into windows of a fixed length. Only the last one can be short, so there is no padding before it.
+Documents are tokenized once, each with its place in its own part: a stretch of a file, or a
+partition of rows that come from no file. A running sum over the parts' token totals then gives
+every document its place in the whole stream, which is cut into windows of a fixed length. Only the
+last one can be short, so there is no padding before it.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 import tiktoken
 from pyspark import TaskContext
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -28,6 +30,8 @@ END_ID = 0
 VOCABULARY = "byte_bpe_50k.tiktoken"
 SPLIT = (r"'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s")
 SPECIAL = {"<|endoftext|>": 50256}
+#: What names a part.
+PART = ["file", "block", "part"]
 
 
 def encoder(ranks: bytes) -> tiktoken.Encoding:
@@ -37,30 +41,42 @@ def encoder(ranks: bytes) -> tiktoken.Encoding:
                              mergeable_ranks={base64.b64decode(t): int(i) for t, i in pairs})
 
 
+def with_origin(docs: DataFrame) -> DataFrame:
+    """``docs`` with the ``file`` that a task reads a row from and where its ``block`` begins there;
+    an empty name for rows that come from no file or were shuffled since."""
+    try:
+        return docs.withColumns({"file": F.input_file_name(), "block": F.input_file_block_start()})
+    except AnalysisException:  # rows of several tables have no single file
+        return docs.withColumns({"file": F.lit(""), "block": F.lit(-1).cast("long")})
+
+
 def tokenized(docs: DataFrame, ranks: bytes) -> DataFrame:
     """``doc_id``, ``ids`` (16-bit little-endian, so at most 65,536 different ones, closed by
-    ``END_ID``), ``tokens``, the ``part``
-    in which a document was read and its ``start`` in tokens there."""
+    ``END_ID``), ``tokens``, the part in which a document was read (``file``, ``block`` and the
+    partition's number ``part``) and its ``start`` in tokens there."""
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, part, total = encoder(ranks), TaskContext.get().partitionId(), 0
+        tokenizer, part, total, last = encoder(ranks), TaskContext.get().partitionId(), 0, None
         for batch in batches:
-            ids, sizes = [], []
-            for text in batch.column("text"):
+            ids, sizes, starts = [], [], []
+            origins = zip(batch.column("file").to_pylist(), batch.column("block").to_pylist())
+            for text, origin in zip(batch.column("text"), origins):
+                if origin != last:
+                    total, last = 0, origin
                 found = tokenizer.encode_to_numpy(text.as_py(), allowed_special="all")
                 ids.append(np.append(found, END_ID).astype("<u2").tobytes())
                 sizes.append(len(found) + 1)
-            ends = total + np.cumsum(sizes, dtype="int64")
-            starts = ends - np.array(sizes, "int64")
-            total = int(ends[-1]) if sizes else total
+                starts.append(total)
+                total += sizes[-1]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(ids, pa.binary()), pa.array(sizes, pa.int64()),
+                 batch.column("file"), batch.column("block"),
                  pa.array([part] * len(ids), pa.int64()), pa.array(starts, pa.int64())],
-                ["doc_id", "ids", "tokens", "part", "start"])
+                ["doc_id", "ids", "tokens", *PART, "start"])
 
-    return docs.select("doc_id", text_of().alias("text")).mapInArrow(
-        run, f"doc_id {kind}, ids binary, tokens bigint, part bigint, start bigint")
+    return with_origin(docs.select("doc_id", text_of().alias("text"))).mapInArrow(
+        run, f"doc_id {kind}, ids binary, tokens bigint, file string, block bigint, part bigint, start bigint")
 
 
 def pack(docs: DataFrame, vocabulary: str, sequence: int = SEQUENCE) -> DataFrame:
@@ -69,15 +85,18 @@ def pack(docs: DataFrame, vocabulary: str, sequence: int = SEQUENCE) -> DataFram
     ``offset`` in that sequence.
 
     Each id lies in exactly one piece and the pieces of a sequence follow each other without a
-    gap. A NULL or empty text is only its closing id. ``vocabulary`` is the path of a rank file;
-    the process that starts the job reads it and sends it along.
+    gap. The documents follow each other as in ``docs``; those read from files go by the files'
+    names, as a sorted table is written, since tasks take up files by size. A NULL or empty text is
+    only its closing id. ``vocabulary`` is the path of a rank file; the process that starts the job
+    reads it and sends it along.
     """
     parts = staged(tokenized(docs, Path(vocabulary).read_bytes()), "token-ids")
     kind = docs.schema["doc_id"].dataType.simpleString()
-    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (parts.groupBy("part").agg(F.sum("tokens").alias("total"))
-               .select("part", F.coalesce(F.sum("total").over(before), F.lit(0)).alias("offset")))
-    placed = parts.join(offsets, "part").select(
+    # By length first, as the numbers in the names get more digits.
+    before = Window.orderBy(F.length("file"), *PART).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (parts.groupBy(PART).agg(F.sum("tokens").alias("total"))
+               .select(*PART, F.coalesce(F.sum("total").over(before), F.lit(0)).alias("offset")))
+    placed = parts.join(offsets, PART).select(
         "doc_id", "ids", (F.col("start") + F.col("offset")).alias("at"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -95,6 +95,19 @@ def test_packing_gives_the_ids_back(documents):
         assert np.frombuffer(ids, "<u4").tolist() == tokenizer.encode(text or "", add_special_tokens=False).ids + [0]
 
 
+def test_packing_keeps_the_order_of_a_table_in_files_of_unequal_size(spark, documents, tmp_path):
+    rows = [(i, " ".join(f"w{i}x{j}" for j in range(1 + i * i))) for i in range(40)]
+    path = str(tmp_path / "mix")
+    documents(rows).repartitionByRange(5, "doc_id").sortWithinPartitions("doc_id").write.parquet(path)
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], packing.VOCABULARY)
+    found = packing.pack(spark.read.parquet(path), vocabulary, 64).where("start = 0").orderBy("sequence_id", "offset")
+    assert [r.doc_id for r in found.collect()] == list(range(40))
+    both = documents(rows[:3]).join(spark.read.parquet(path).select("doc_id"), "doc_id").join(
+        spark.read.parquet(path).select("doc_id"), "doc_id").orderBy(F.desc("doc_id"))
+    found = packing.pack(both, vocabulary, 64).where("start = 0").orderBy("sequence_id", "offset")
+    assert [r.doc_id for r in found.collect()] == [2, 1, 0]
+
+
 def test_near_duplicates_match_a_brute_force_search(documents):
     rng = np.random.default_rng(3)
     base = [f"v{i}" for i in rng.integers(0, 5000, 120)]
