@@ -2,9 +2,10 @@
 full shingle sets decide.
 
 Texts with equal shingle sets are one node. Nodes whose signatures agree in a band share a
-bucket. A bucket is not searched pair by pair: in each round a few of its nodes are compared with
-all that are not yet connected to them, and what is found connects whole groups, so a group of any
-size takes few comparisons for each text. Rounds go on until a later one finds nothing new.
+bucket. A bucket is not searched pair by pair: in each of two rounds a few of its nodes are compared
+with all that are not yet connected to them, and what is found connects whole groups, so a group of
+any size takes few comparisons for each text. The buckets that still hold several groups are then
+finished by an exact join on the rarest shingles, which leaves no similar pair between them out.
 """
 
 from __future__ import annotations
@@ -26,8 +27,10 @@ BANDS, ROWS = 40, 6
 #: Signature values compared between two tests of a pair, and the chance, at which it is dropped,
 #: that it is similar enough after all.
 BATCH, MISS = 48, 1e-6
-#: Nodes of a bucket that the rounds after the first compare with its others at once.
-DRAWS = 8
+#: Nodes of a bucket that each round compares with its others at once.
+DRAWS = (1, 8)
+#: Counters for how common shingles are; where several share one, only the join's cost suffers.
+SLOT_BITS, PIECE = 23, 1 << 15
 LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 ODD = np.random.default_rng(1).integers(0, 1 << 63, 64, dtype="uint64") * 2 + 1
 FACTORS, TERMS = np.random.default_rng(2).integers(0, 1 << 32, (2, BANDS * ROWS), dtype="uint32")
@@ -129,6 +132,82 @@ def components(links: DataFrame) -> DataFrame:
         labels = new
 
 
+def _slots(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> np.uint64(64 - SLOT_BITS)).astype("int64")
+
+
+def _commonness(texts: DataFrame, size: int) -> np.ndarray:
+    """For each slot, how many of the ``texts`` have a shingle in it, 255 standing for any more."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = np.zeros(1 << SLOT_BITS, "uint8")
+        for batch in batches:
+            for text in batch.column("text"):
+                spots = _slots(shingles(text.as_py(), size))
+                seen[spots] += seen[spots] < 255
+        pieces = [(i, x.tobytes()) for i, x in enumerate(seen.reshape(-1, PIECE)) if x.any()]
+        if pieces:
+            yield pa.RecordBatch.from_arrays([*map(pa.array, zip(*pieces))], ["piece", "seen"])
+
+    def add(group: pa.Table) -> pa.Table:
+        total = np.zeros(PIECE, "int64")
+        for seen in group.column("seen"):
+            total += np.frombuffer(seen.as_py(), "uint8")
+        return pa.table({"piece": group.column("piece")[:1].cast(pa.int64()),
+                         "seen": pa.array([np.minimum(total, 255).astype("uint8").tobytes()], pa.binary())})
+
+    kind = "piece bigint, seen binary"
+    out = np.zeros((1 << SLOT_BITS - 15, PIECE), "uint8")
+    for row in texts.select("text").mapInArrow(count, kind).groupBy("piece").applyInArrow(add, kind).collect():
+        out[row.piece] = np.frombuffer(row.seen, "uint8")
+    return out.reshape(-1)
+
+
+def crossing_pairs(texts: DataFrame, size: int, percent: int, folder: str) -> DataFrame:
+    """Pairs (``a``, ``b``) of ``texts`` (``node``, ``component``, ``text``) from different
+    components, among them all whose shingle sets share at least ``percent`` of their union.
+
+    With the shingles of each set sorted from rare to common, the first that two similar sets share
+    comes so early in both that the rest can still hold the overlap they need. That is among the
+    first fifth or so of the larger set and the first ninth of the smaller one.
+    """
+    common = texts.sparkSession.sparkContext.broadcast(_commonness(texts, size))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows, sizes, early, found = [], [], [], [np.array([], "int64")]
+            for row, text in enumerate(batch.column("text")):
+                hashes = shingles(text.as_py(), size)
+                n = len(hashes)
+                seen = common.value[_slots(hashes)]
+                first = np.lexsort((hashes, seen))[:n + 1 - -(-percent * n // 100)]
+                # What no other text has cannot be shared.
+                places = np.flatnonzero(seen[first] > 1)
+                rows += [row] * len(places)
+                sizes += [n] * len(places)
+                early.append(places <= n - -(-2 * percent * n // (100 + percent)))
+                found.append(hashes[first[places]].view("int64"))
+            taken = batch.select(["node", "component"]).take(pa.array(rows, pa.int64()))
+            yield pa.RecordBatch.from_arrays(
+                [*taken.columns, pa.array(sizes, pa.int64()), pa.array(np.concatenate([np.array([], bool), *early])),
+                 pa.array(np.concatenate(found))], ["node", "component", "n", "early", "shingle"])
+
+    rare = staged(texts.select("node", "component", "text").mapInArrow(
+        run, "node bigint, component bigint, n bigint, early boolean, shingle bigint"), "rare-shingles", folder)
+    several = rare.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"),
+                                          F.max("early").alias("early")).where("early and low < high")
+    rare = staged(rare.join(several.select("shingle"), "shingle", "left_semi"), "shared-shingles", folder)
+    # Components are paired before their nodes, so that a large one is not paired with itself.
+    less = rare.where("early").select("shingle", F.col("component").alias("of_a")).distinct()
+    more = rare.select("shingle", F.col("component").alias("of_b")).distinct()
+    side = lambda rows, x: rows.select("shingle", F.col("component").alias(f"of_{x}"), F.col("node").alias(x),
+                                       F.col("n").alias(f"n_{x}"))
+    return (less.join(more, "shingle").where("of_a != of_b")
+            .join(side(rare.where("early"), "a"), ["shingle", "of_a"])
+            .join(side(rare, "b"), ["shingle", "of_b"])
+            .where((F.col("n_a") <= F.col("n_b")) & (100 * F.col("n_a") >= percent * F.col("n_b")))
+            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+
+
 def near_groups(items: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """Groups of similar texts in ``items`` (``node``, a number of its own for each row, and
     ``text``): ``node``, ``n_shingles`` and ``component``, the smallest node that can be reached
@@ -167,30 +246,13 @@ def near_groups(items: DataFrame, size: int = 5, percent: int = 80) -> DataFrame
         both = len(np.intersect1d(one, other, assume_unique=True))
         return 100 * both >= percent * (len(one) + len(other) - both)
 
-    # At first the draw is the same in all bands, so that a group's buckets draw the same few nodes.
-    # Later, few buckets are left and each draws on its own; every component in it has the same
-    # chance, so a text that is only linked with some of a large group is compared with all of it.
     links = tested = None
     spark = items.sparkSession
     groups = spark.createDataFrame([], "node bigint, component bigint")
-    turn, folder = 0, None
-    while True:
-        last, folder = folder, job_dir(spark, "round")
-        now = staged(buckets.join(groups, "node", "left").select(
-            "band", "node", F.coalesce("component", "node").alias("component")), "buckets", folder)
-        if last:
-            remove_own_folder(spark, last)
-        draws = [F.min(F.struct(F.xxhash64("component", F.col("band") if turn else F.lit(0), F.lit(turn), F.lit(i)),
-                                F.xxhash64("node", F.lit(turn), F.lit(i)),
-                                F.col("node").alias("leader"), F.col("component").alias("of")))
-                 for i in range(DRAWS if turn else 1)]
-        leaders = staged(now.groupBy("band").agg(
-            F.array(*draws).alias("drawn"), F.min("component").alias("low"), F.max("component").alias("high"))
-            .where("low < high").select("band", F.explode("drawn").alias("drawn"))
-            .select("band", "drawn.leader", "drawn.of").distinct(), "leaders", folder)
-        buckets = now.drop("component").join(leaders.select("band"), "band", "left_semi")
-        pairs = now.join(leaders, "band").where("component != of").select(
-            F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b")).distinct()
+
+    def connect(pairs: DataFrame, folder: str) -> None:
+        """Add the similar ones of ``pairs`` to the links and the groups."""
+        nonlocal links, tested, groups
         if tested is not None:
             pairs = pairs.join(tested, ["a", "b"], "left_anti")
         pairs = staged(pairs, "pairs")
@@ -203,9 +265,40 @@ def near_groups(items: DataFrame, size: int = 5, percent: int = 80) -> DataFrame
         if new.head(1):
             links = new if links is None else links.unionByName(new)
             groups = components(links)
-        elif turn:
-            break
-        turn += 1
+
+    def grouped(folder: str) -> DataFrame:
+        return staged(buckets.join(groups, "node", "left").select(
+            "band", "node", F.coalesce("component", "node").alias("component")), "buckets", folder)
+
+    # At first the draw is the same in all bands, so that a group's buckets draw the same few nodes.
+    # Later, few buckets are left and each draws on its own; every component in it has the same
+    # chance, so a text that is only linked with some of a large group is compared with all of it.
+    folder = None
+    for turn, count in enumerate(DRAWS):
+        last, folder = folder, job_dir(spark, "round")
+        now = grouped(folder)
+        if last:
+            remove_own_folder(spark, last)
+        draws = [F.min(F.struct(F.xxhash64("component", F.col("band") if turn else F.lit(0), F.lit(turn), F.lit(i)),
+                                F.xxhash64("node", F.lit(turn), F.lit(i)),
+                                F.col("node").alias("leader"), F.col("component").alias("of")))
+                 for i in range(count)]
+        leaders = staged(now.groupBy("band").agg(
+            F.array(*draws).alias("drawn"), F.min("component").alias("low"), F.max("component").alias("high"))
+            .where("low < high").select("band", F.explode("drawn").alias("drawn"))
+            .select("band", "drawn.leader", "drawn.of").distinct(), "leaders", folder)
+        buckets = now.drop("component").join(leaders.select("band"), "band", "left_semi")
+        connect(now.join(leaders, "band").where("component != of").select(
+            F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b")).distinct(), folder)
+    last, folder = folder, job_dir(spark, "round")
+    now = grouped(folder)
+    remove_own_folder(spark, last)
+    unfinished = now.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where(
+        "low < high")
+    rest = staged(now.join(unfinished, "band", "left_semi").select("node", "component").distinct(), "rest", folder)
+    if rest.head(1):
+        texts = staged(items.join(rest, "node").select("node", "component", "text"), "rest-texts", folder)
+        connect(crossing_pairs(texts, size, percent, folder), folder)
     remove_own_folder(spark, folder)
     found = member.join(groups.withColumnRenamed("node", "first"), "first", "left").select(
         "node", F.coalesce("component", "first").alias("component"))

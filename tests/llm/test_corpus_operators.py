@@ -129,6 +129,15 @@ def test_near_duplicates_match_a_brute_force_search(documents):
     assert sum(r.kept for r in found) == len(set(group.values()))
 
 
+def test_a_near_duplicate_among_thousands_of_texts_from_one_template(documents):
+    shared = [f"t{i}" for i in range(90)]
+    rows = [(i, " ".join(shared[:80] + [f"u{i}_{j}" for j in range(20)])) for i in range(3000)]
+    for i in (700, 2100):
+        rows[i] = (i, " ".join(shared + [f"u{i}_{j}" for j in range(10)]))
+    found = near.near_duplicates(documents(rows)).where("not kept").collect()
+    assert [(r.doc_id, r.component_id) for r in found] == [(2100, 700)]
+
+
 def test_repeated_passages_are_found_and_others_left_alone(documents):
     passage = " ".join(f"p{i}" for i in range(60))
     rows = [(1, f"one\n{passage}"), (2, passage + " more\ntwo"), (3, LONG), (4, None), (5, f"{LONG} x{passage[:9]}\n")]
