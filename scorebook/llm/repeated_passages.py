@@ -1,19 +1,23 @@
-"""Repeated passages: paragraphs that come up in several documents, exactly or nearly.
+"""Repeated passages: what comes up in several documents, word for word or nearly.
 
-Every long enough paragraph is treated as a small text of its own: MinHash bands, tuned for high
-recall, bring similar paragraphs together, their exact Jaccard similarity decides, and connected
-paragraphs form a group, of which the first may stay.
+Two searches complete each other. Every long enough paragraph is treated as a small text of its own:
+MinHash bands, tuned for high recall, bring similar paragraphs together, their exact Jaccard
+similarity decides, and connected paragraphs form a group, of which the first may stay. Passages
+that are the same word for word are found wherever lines break: the least hashes among neighbouring
+runs of words mark the texts, and around the marks that documents share all runs are compared.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from scorebook.llm.near_duplicates import near_groups
+from scorebook.llm.near_duplicates import LOWER, ODD, near_groups
 from scorebook.llm.staging import staged, table, text_of
 
 MIN_WORDS = 40
@@ -45,13 +49,115 @@ def paragraphs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
         run, f"doc_id {kind}, paragraph bigint, start bigint, text string")
 
 
-def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, percent: int = 80) -> DataFrame:
+def stretches(values: np.ndarray, size: int, join: Callable) -> np.ndarray:
+    """``join`` over each ``size`` neighbours, taken from two shorter stretches that cover them."""
+    length = 1
+    while length < size:
+        step = min(length, size - length)
+        values = join(values[:-step], values[step:])
+        length += step
+    return values
+
+
+def _mix(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    mixed = one * ODD[0] + other * ODD[1]
+    return mixed ^ mixed >> np.uint64(32)
+
+
+def word_hashes(text: str) -> np.ndarray:
+    """The hash of each word, with A-Z in lower case."""
+    words = text.encode("utf-8", "replace").translate(LOWER).split()
+    return pd.util.hash_array(np.array(words, object), categorize=False) if words else np.array([], "uint64")
+
+
+def word_places(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where each word starts and ends, in characters, and the number of its line."""
+    data = np.frombuffer(text.encode("utf-8", "replace"), "uint8")
+    inside = np.concatenate([[False], (data != 32) & ((data < 9) | (data > 13)), [False]])
+    borders = np.flatnonzero(inside[1:] != inside[:-1])
+    chars = np.append(0, np.cumsum(data & 0xC0 != 0x80))
+    return chars[borders[::2]], chars[borders[1::2]], np.append(0, np.cumsum(data == 10))[borders[::2]]
+
+
+def marks(hashes: np.ndarray, min_words: int) -> np.ndarray:
+    """Places of runs of half of ``min_words`` words, so chosen that any ``min_words`` words in a row
+    hold one, and the same one in every text."""
+    half = (min_words + 1) // 2
+    width = min_words - half + 1
+    runs = stretches(hashes, half, _mix)
+    least = np.pad(stretches(runs, width, np.minimum), width - 1)
+    return np.flatnonzero(stretches(least, width, np.maximum) == runs)
+
+
+def equal_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+    """All passages of at least ``min_words`` words that another document has too, word for word,
+    whatever the white space: the columns of ``repeated_passages`` and ``last``, the number of the
+    line in which the passage ends."""
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    half = (min_words + 1) // 2
+    items = staged(docs.select("doc_id", text_of().alias("text"), F.monotonically_increasing_id().alias("item")),
+                   "documents")
+
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows, places, found = [np.array([], "int64")], [np.array([], "int64")], [np.array([], "int64")]
+            for row, text in enumerate(batch.column("text")):
+                hashes = word_hashes(text.as_py())
+                if len(hashes) >= min_words:
+                    at = marks(hashes, min_words)
+                    rows.append(np.full(len(at), row))
+                    places.append(at)
+                    found.append(stretches(hashes, half, _mix)[at].view("int64"))
+            taken = batch.select(["item", "doc_id"]).take(pa.array(np.concatenate(rows)))
+            yield pa.RecordBatch.from_arrays(
+                [*taken.columns, pa.array(np.concatenate(places)), pa.array(np.concatenate(found))],
+                ["item", "doc_id", "at", "mark"])
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows, parts = [], []
+            for row, (text, spots) in enumerate(zip(batch.column("text"), batch.column("spots"))):
+                text = text.as_py()
+                runs = stretches(word_hashes(text), min_words, _mix)
+                spots = spots.values.to_numpy()
+                change = np.zeros(len(runs) + min_words, "int64")
+                np.add.at(change, np.maximum(spots - (min_words - half), 0), 1)
+                np.add.at(change, spots + 1, -1)
+                at = np.flatnonzero(np.cumsum(change)[:len(runs)])
+                start, end, line = word_places(text)
+                to = at + min_words - 1
+                rows.append(np.full(len(at), row))
+                parts.append((at, runs[at].view("int64"), start[at], end[to], line[at], line[to]))
+            if rows:
+                taken = batch.select(["item", "doc_id"]).take(pa.array(np.concatenate(rows)))
+                yield pa.RecordBatch.from_arrays(
+                    [*taken.columns, *[pa.array(np.concatenate(x)) for x in zip(*parts)]],
+                    ["item", "doc_id", "at", "run", "start", "end", "paragraph", "last"])
+
+    def shared(rows: DataFrame, column: str) -> DataFrame:
+        return rows.groupBy(column).agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("high"),
+                                        F.count("*").alias("documents")).where("first_doc_id < high").drop("high")
+
+    marked = staged(items.mapInArrow(mark, f"item bigint, doc_id {kind}, at bigint, mark bigint"), "marks")
+    spots = marked.join(shared(marked, "mark").select("mark"), "mark", "left_semi").groupBy("item").agg(
+        F.collect_list("at").alias("spots"))
+    runs = staged(items.join(spots, "item").mapInArrow(
+        compare, f"item bigint, doc_id {kind}, at bigint, run bigint, start bigint, end bigint, "
+                 "paragraph bigint, last bigint"), "runs")
+    # Runs at successive words make one passage.
+    order = Window.partitionBy("item", "first_doc_id").orderBy("at")
+    return (runs.join(shared(runs, "run"), "run").withColumn("passage", F.col("at") - F.row_number().over(order))
+            .groupBy("item", "first_doc_id", "passage").agg(
+                F.first("doc_id").alias("doc_id"), F.min("paragraph").alias("paragraph"),
+                F.min("start").alias("start"), (F.max("end") - F.min("start")).alias("length"),
+                F.max("documents").alias("documents"), F.max("last").alias("last"))
+            .select("doc_id", "paragraph", "start", "length", "first_doc_id", "documents",
+                    F.coalesce(F.col("doc_id") == F.col("first_doc_id"), F.lit(False)).alias("kept"), "last"))
+
+
+def similar_paragraphs(docs: DataFrame, min_words: int = MIN_WORDS, percent: int = 80) -> DataFrame:
     """The paragraphs that other documents repeat with at least ``percent`` of the runs of five
-    words in common: ``doc_id``, ``paragraph``, ``start`` and ``length`` in characters,
-    ``first_doc_id`` (the smallest of the group), ``documents`` (the number of occurrences) and
-    ``kept``, true for the group's first paragraph; cutting out the others leaves each passage
-    once. NULL texts have no paragraphs; what one document repeats by itself is not returned.
-    """
+    words in common, with the columns of ``repeated_passages``."""
     items = staged(paragraphs(docs, min_words).withColumn("node", F.monotonically_increasing_id()),
                    "paragraphs")
     groups = near_groups(items.select("node", "text"), percent=percent).select("node", "component")
@@ -67,6 +173,24 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, percent: int
         (F.col("node") == F.col("first.node")).alias("kept"))
 
 
+def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, percent: int = 80) -> DataFrame:
+    """Passages of at least ``min_words`` words that several documents share: paragraphs with at
+    least ``percent`` of the runs of five words in common, and whatever is the same word for word,
+    inside a line or over several.
+
+    ``doc_id``, ``paragraph`` (the line in which it begins), ``start`` and ``length`` in characters,
+    ``first_doc_id`` (the smallest that has it), ``documents`` (the number of occurrences, for a
+    passage of which some have only a part the highest) and ``kept``, true for the first; cutting out
+    the others leaves each passage once. Passages can overlap. NULL texts have none; what one
+    document repeats by itself is not returned.
+    """
+    similar = staged(similar_paragraphs(docs, min_words, percent), "similar-paragraphs")
+    equal = staged(equal_passages(docs, min_words), "equal-passages")
+    # Of a paragraph that is returned as a whole, its parts need not be.
+    known = similar.select("doc_id", "paragraph", "first_doc_id", "kept", F.col("paragraph").alias("last")).distinct()
+    return similar.unionByName(equal.join(known, known.columns, "left_anti").drop("last"))
+
+
 def document_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The passages that several documents share, and where they stand in each."""
     return repeated_passages(table(spark, sf_dir, "documents"))

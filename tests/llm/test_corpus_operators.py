@@ -145,6 +145,19 @@ def test_repeated_passages_are_found_and_others_left_alone(documents):
     assert {(r.doc_id, r.paragraph, r.start, r.kept) for r in found} == {(1, 1, 4, True), (2, 0, 0, False)}
 
 
+def test_passages_inside_longer_lines_and_over_several_short_ones(documents):
+    words = [f"pä{i}" for i in range(55)]
+    other = lambda name, n: " ".join(f"{name}{i}" for i in range(n))
+    rows = [(1, f"{other('a', 70)} {' '.join(words)} {other('b', 60)}"),
+            (2, f"{other('c', 9)}\n{' '.join(words[:20])}\n\n{' '.join(words[20:]).upper().replace('Ä', 'ä')}  {other('d', 80)}"),
+            (3, f"{other('e', 50)} {' '.join(words[5:45])} {other('f', 50)}"), (4, f"{' '.join(words[:39])} {other('g', 90)}")]
+    found = {r.doc_id: r for r in repeated_passages.repeated_passages(documents(rows)).collect()}
+    cut = {i: dict(rows)[i][r.start:r.start + r.length].lower().split() for i, r in found.items()}
+    assert cut == {1: words, 2: words, 3: words[5:45]}
+    assert {(i, r.paragraph, r.first_doc_id, r.documents, r.kept) for i, r in found.items()} == {
+        (1, 0, 1, 3, True), (2, 1, 1, 3, False), (3, 0, 1, 3, False)}
+
+
 def test_context_model_gives_probabilities():
     keys, sizes = lm.grams_of([b"the cat sat on the mat".split(), [], b"that".split()])
     assert sizes.tolist() == [23, 1, 5] and len(keys) == 29
