@@ -3,7 +3,9 @@
 The model is a trie of byte contexts with counts from the training texts. A byte is predicted in
 the longest known context; if it was never seen there, the model escapes to the next shorter one,
 where the bytes that were already ruled out are excluded. With a pretrained trie all of this is
-fixed for each context beforehand, so that texts are scored by table lookups.
+fixed for each context beforehand, so that texts are scored by table lookups. A trie too large for
+every task to hold is kept in parts, by the end of the context: each part scores the bytes that come
+up in its contexts, the tasks hold the scores of the most frequent, and all others are joined.
 """
 
 from __future__ import annotations
@@ -18,9 +20,11 @@ from pyspark.sql import functions as F
 
 from scorebook.llm.staging import staged, table, text_of
 
-#: The longest context in bytes, and the most trie nodes that the model keeps; where the corpus
-#: has more, those with the lowest counts go.
+#: The longest context in bytes, and the most trie nodes, or scores, that every task holds.
 ORDER, MAX_NODES = 5, 1_500_000
+#: Bytes of context that decide in which part of a large trie a byte is looked up, and about how many
+#: different bytes in context a part has.
+SHARED, PART = 3, 1_000_000
 #: Words whose counts every task holds; those of all others are joined.
 FREQUENT = 100_000
 LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
@@ -35,12 +39,12 @@ def words_of(text: str) -> list[bytes]:
     return text.encode("utf-8", "replace").translate(LOWER).split()
 
 
-def slices_of(texts: pa.Array) -> Iterator[list[list[bytes]]]:
-    """The words of all texts, a few megabytes of text at a time."""
+def slices_of(texts: pa.Array, limit: int = SLICE) -> Iterator[list[list[bytes]]]:
+    """The words of all texts, about ``limit`` bytes of text at a time."""
     part, size = [], 0
     for text in texts:
         value = text.as_py()
-        if part and size + len(value) > SLICE:
+        if part and size + len(value) > limit:
             yield part
             part, size = [], 0
         part.append(words_of(value))
@@ -174,32 +178,64 @@ class Trie:
         return out
 
 
-def train(docs: DataFrame, max_nodes: int = MAX_NODES) -> Trie:
-    """The trie of all texts of ``docs`` (``text``, not NULL). Counts are summed over the whole
-    corpus; the model that is sent to the tasks has at most ``max_nodes`` nodes."""
+def gram_counts(texts: DataFrame) -> DataFrame:
+    """How often each integer of ``grams_of`` (``key``) comes up in parts of ``texts`` (``text``, not
+    NULL), as ``n``."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices_of(batch.column("text")):
                 found = np.unique(grams_of(part)[0], return_counts=True)
                 yield pa.RecordBatch.from_arrays([*map(pa.array, found)], ["key", "n"])
 
-    level = docs.select("text").mapInArrow(count, "key bigint, n bigint")
+    return texts.select("text").mapInArrow(count, "key bigint, n bigint")
+
+
+def train(docs: DataFrame) -> list[DataFrame]:
+    """The levels of the trie of all texts of ``docs`` (``text``, not NULL), each with ``key`` and
+    ``n``."""
+    level = gram_counts(docs)
     levels = []
     for order in reversed(range(ORDER + 1)):
         level = staged(level.select(F.col("key").bitwiseAND((1 << 8 * (order + 1)) - 1).alias("key"), "n")
                        .groupBy("key").agg(F.sum("n").alias("n")), "contexts")
         levels.insert(0, level)
-    sizes = Counter()
-    for level in levels:
-        sizes.update(dict(level.groupBy(F.least("n", F.lit(10_000)).alias("n")).count().collect()))
-    least, nodes = 10_000, 0
-    for n in sorted(sizes, reverse=True):
-        nodes += sizes[n]
-        if nodes > max_nodes:
-            break
-        least = n
-    kept = [level.where(F.col("n") >= least).toArrow().sort_by("key") for level in levels]
-    return Trie([(t["key"].to_numpy(), t["n"].to_numpy()) for t in kept])
+    return levels
+
+
+def fetched(levels: list[DataFrame]) -> list[tuple[np.ndarray, np.ndarray]]:
+    """The levels as ``Trie`` takes them."""
+    tables = [level.toArrow().sort_by("key") for level in levels]
+    return [(t["key"].to_numpy(), t["n"].to_numpy()) for t in tables]
+
+
+def gram_scores(texts: DataFrame, levels: list[DataFrame]) -> DataFrame:
+    """The score of every ``key`` of ``texts`` by the whole trie of ``levels``, and its count there, as
+    ``times``. No task holds more than the contexts with some endings."""
+    asked = gram_counts(texts).groupBy("key").agg(F.sum("n").alias("times"))
+    rows = staged(asked.join(levels[ORDER], "key", "left"), "asked")
+    short = texts.sparkSession.sparkContext.broadcast(fetched(levels[:SHARED]))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = pa.Table.from_batches(batches, pa.schema(
+            [("key", pa.int64()), ("times", pa.int64()), ("n", pa.int64())])).sort_by("key")
+        keys, counts = table["key"].to_numpy(), table["n"].fill_null(0).to_numpy()
+        known, n = keys[counts > 0], counts[counts > 0]
+        # All successors of a context are in the part that has its ending, so the sums are whole.
+        parts = []
+        for order in range(SHARED, ORDER + 1):
+            found, place = np.unique(known & ((1 << 8 * (order + 1)) - 1), return_inverse=True)
+            total = np.zeros(len(found), "int64")
+            np.add.at(total, place, n)
+            parts.append((found, total))
+        trie = Trie([*short.value, *parts])
+        for i in range(0, len(keys), CHUNK):
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(keys[i:i + CHUNK]), pa.array(table["times"].to_numpy()[i:i + CHUNK]),
+                 pa.array(trie.score(keys[i:i + CHUNK]))], ["key", "times", "chance"])
+
+    ending = F.shiftright("key", 8).bitwiseAND((1 << 8 * SHARED) - 1)
+    return staged(rows.select("key", "times", "n").repartition(rows.count() // PART + 8, ending).mapInArrow(
+        run, "key bigint, times bigint, chance double"), "gram-scores")
 
 
 def word_counts(docs: DataFrame) -> DataFrame:
@@ -223,7 +259,8 @@ def scores(docs: DataFrame, training: Column, max_nodes: int = MAX_NODES) -> Dat
     (of the context model), both as log10 of the text's probability.
 
     ``training`` says which rows to learn from. NULL texts are empty; without any training rows,
-    every byte and every word is equally unlikely.
+    every byte and every word is equally unlikely. ``max_nodes`` bounds what a task holds and changes
+    no score.
     """
     texts = docs.select("doc_id", text_of().alias("text"), training.alias("training"))
     learned = texts.where("training")
@@ -231,21 +268,44 @@ def scores(docs: DataFrame, training: Column, max_nodes: int = MAX_NODES) -> Dat
     total, kinds = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     common = {r.word.encode(): r.n for r in counts.orderBy(F.desc("n"), "word").limit(FREQUENT).collect()}
     space = float(np.log10(total + 0.5 * (kinds + 1)))
+    levels = train(learned)
+    chances = None
+    if sum(level.count() for level in levels) <= max_nodes:
+        model = Trie(fetched(levels)).state()
+    else:
+        chances = gram_scores(texts, levels)
+        rank = F.floor(16 * F.log2("times"))
+        least, held = 1 << 62, 0
+        for r in sorted(chances.groupBy(rank.alias("rank")).count().collect(), reverse=True):
+            held += r["count"]
+            if held > max_nodes:
+                break
+            least = r["rank"]
+        often = chances.where(rank >= least).select("key", "chance").toArrow()
+        model = Table(often["key"].to_numpy()).__dict__, often["chance"].to_numpy()
     # Of plain values, so that each Python process reads the model once, not once for each task.
     everywhere = docs.sparkSession.sparkContext.broadcast(
-        (train(learned, max_nodes).state(), {w: float(np.log10(n + 0.5)) - space for w, n in common.items()}))
-    kind = docs.schema["doc_id"].dataType.simpleString()
+        (model, {w: float(np.log10(n + 0.5)) - space for w, n in common.items()}))
+    kind, whole = docs.schema["doc_id"].dataType.simpleString(), chances is None
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        state, logs = everywhere.value
-        trie = Trie.of(state)
+        model, logs = everywhere.value
+        if whole:
+            score = Trie.of(model).score
+        else:
+            places, values = Table.of(model[0]), np.append(model[1], np.nan)
+            score = lambda keys: values[places.find(keys)]
         end = END.encode()
         for batch in batches:
-            rows, chance = [], []
-            for part in slices_of(batch.column("text")):
+            rows, chance, others = [], [], []
+            for part in slices_of(batch.column("text"), CHUNK):
                 keys, sizes = grams_of(part)
-                each = np.concatenate([trie.score(keys[i:i + CHUNK]) for i in range(0, len(keys), CHUNK)])
-                chance.extend(np.add.reduceat(each, np.cumsum(sizes) - sizes))
+                each = np.concatenate([score(keys[i:i + CHUNK]) for i in range(0, len(keys), CHUNK)])
+                first = np.cumsum(sizes) - sizes
+                lacking = np.isnan(each)
+                each[lacking] = 0
+                chance.extend(np.add.reduceat(each, first))
+                others.extend(keys[i:i + n][lacking[i:i + n]] for i, n in zip(first, sizes))
                 for words in part:
                     words.append(end)
                     found = [*map(logs.get, words)]
@@ -257,18 +317,24 @@ def scores(docs: DataFrame, training: Column, max_nodes: int = MAX_NODES) -> Dat
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(n, pa.int64()), pa.array(seen, pa.int64()),
                  pa.array(base, pa.float64()), pa.array(chance, pa.float64()),
-                 pa.array([[{"word": w, "times": t} for w, t in r] for r in rare], pa.list_(pair))],
-                ["doc_id", "n_tokens", "n_common", "common_score", "score", "rare"])
+                 pa.array([[{"word": w, "times": t} for w, t in r] for r in rare], pa.list_(pair)),
+                 pa.array(others, pa.list_(pa.int64()))],
+                ["doc_id", "n_tokens", "n_common", "common_score", "score", "rare", "others"])
 
     scored = staged(texts.select("doc_id", "text").mapInArrow(
         run, f"doc_id {kind}, n_tokens bigint, n_common bigint, common_score double, score double, "
-             "rare array<struct<word:string,times:bigint>>")
+             "rare array<struct<word:string,times:bigint>>, others array<bigint>")
         .withColumn("row", F.monotonically_increasing_id()), "text-scores")
     rare = scored.select("row", F.inline("rare")).join(counts, "word", "left")
     sums = rare.groupBy("row").agg(
         F.sum(F.when(F.col("n").isNotNull(), F.col("times")).otherwise(0)).alias("n_rare"),
         F.sum(F.col("times") * (F.log10(F.coalesce("n", F.lit(0)) + 0.5) - space)).alias("rare_score"))
-    return scored.drop("rare").join(sums, "row", "left").select(
+    if not whole:
+        other = (scored.select("row", F.explode("others").alias("key")).join(chances, "key")
+                 .groupBy("row").agg(F.sum("chance").alias("other_score")))
+        scored = scored.join(other, "row", "left").withColumn(
+            "score", F.col("score") + F.coalesce("other_score", F.lit(0.0)))
+    return scored.drop("rare", "others").join(sums, "row", "left").select(
         "doc_id", "n_tokens", (F.col("n_common") + F.coalesce("n_rare", F.lit(0))).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
         (F.col("common_score") + F.coalesce("rare_score", F.lit(0.0))).alias("base_score"), "score")

@@ -175,6 +175,15 @@ def test_language_model_prefers_text_like_its_training(documents):
     assert found[0].train_tokens == 140
 
 
+def test_language_model_scores_do_not_depend_on_what_a_task_holds(documents):
+    rng = np.random.default_rng(5)
+    rows = [(i, " ".join(rng.choice(["cat", "sat", "mat", "zebra", "oxen", "tea", "é"], 9)) + f" x{i}") for i in range(60)]
+    rows += [(60, None), (61, "quite new words")]
+    whole, parts = ({r.doc_id: r.score for r in lm.scores(documents(rows), F.col("doc_id") < 40, n).collect()}
+                    for n in (1_000_000, 50))
+    assert parts == pytest.approx(whole, rel=1e-5)
+
+
 def test_toxicity_learns_words_and_their_misspellings():
     rng = np.random.default_rng(0)
     # The insults are made-up test words.
