@@ -1,9 +1,9 @@
 """Byte-level BPE: every distinct word of the corpus is encoded once.
 
 A text is cut into words by the tokenizer's split pattern. Each chunk of texts keeps its words' order
-as numbers of its own word list. The lists of all chunks meet in one shuffle by word, in which each
-distinct word is encoded once; its token ids go back to the chunks, which put them in the words'
-places. So what is shuffled grows with the number of different words, not with the length of the texts.
+as numbers of its own word list. The lists of all chunks meet in one shuffle by word, so that one task
+has all that hold a word and encodes it once; the token ids go back to the chunks, which put them in the
+words' places. So the shuffled words grow with their variety, not with the length of the texts.
 
 Decoding looks the bytes of each id up in the vocabulary, whose size is fixed, and joins them.
 """
@@ -15,14 +15,16 @@ import os
 import re
 import sys
 import unicodedata
+import zlib
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import groupby
+from itertools import chain, groupby
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import tiktoken
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,7 +34,11 @@ from scorebook.llm.staging import staged, table, text_of
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 #: Characters of the texts that share a word list; a longer text has one for itself.
-CHUNK = 4_000_000
+CHUNK = 16_000_000
+#: Stands between listed words; no UTF-8 text has this byte.
+BREAK = b"\xff"
+#: Encoded words that a task remembers at once.
+KNOWN_WORDS = 2_000_000
 RARE = re.compile("[\U00010000-\U0010ffff]")
 
 
@@ -64,54 +70,79 @@ def ranks_of(vocabulary: bytes) -> dict[bytes, int]:
     return {base64.b64decode(t): int(i) for t, i in (x.split() for x in vocabulary.splitlines() if x)}
 
 
-def _chunks(docs: DataFrame, size: int) -> DataFrame:
-    """A row for each chunk of about ``size`` characters: its texts' ids, how many words each has,
-    the word list, and for each word of the texts its number in that list."""
-    kind = docs.schema["doc_id"].dataType.simpleString()
+def packed(values: np.ndarray | list[int]) -> bytes:
+    """Numbers below 2 ** 32, compressed: their first bytes, then their second ones, and so on."""
+    planes = np.asarray(values, "<u4").view("u1").reshape(-1, 4).T
+    return zstandard.ZstdCompressor().compress(planes.tobytes())
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first = TaskContext.get().partitionId() << 33
-        done = held = 0
-        ids, sizes, numbers, words = [], [], [], {}
 
-        def chunk() -> pa.RecordBatch:
-            spelled = [w.encode("utf-8", "replace") for w in words]
-            return pa.RecordBatch.from_arrays(
-                [pa.array([first + done], pa.int64()), pa.array([ids], pa.list_(ids_kind)),
-                 pa.array([sizes], pa.list_(pa.int64())), pa.array([np.concatenate(numbers).tobytes()]),
-                 pa.array([spelled], pa.list_(pa.binary()))], ["chunk", "doc_ids", "sizes", "numbers", "words"])
+def unpacked(held: bytes) -> np.ndarray:
+    planes = np.frombuffer(zstandard.ZstdDecompressor().decompress(held), "u1").reshape(4, -1)
+    return planes.T.copy().view("<u4").ravel()
+
+
+def _chunks(docs: DataFrame, size: int, buckets: int) -> DataFrame:
+    """A row for each chunk of about ``size`` characters: its texts' ids, how many words each has, the
+    words as numbers of the chunk's word list, the bucket of each listed word, and each bucket's words."""
+    kind = docs.schema["doc_id"].dataType.simpleString()
+
+    def row(chunk: int, ids: pa.Array, numbers: list[np.ndarray], words: dict[str, int]) -> pa.RecordBatch:
+        # Common words get small numbers, which take less room.
+        number = np.concatenate([np.array([], "int64"), *numbers])
+        common = np.argsort(-np.bincount(number, minlength=len(words)), kind="stable")
+        place = np.empty(len(words), "int64")
+        place[common] = np.arange(len(words))
+        listed = [w.encode("utf-8", "replace") for w in words]
+        listed = [listed[i] for i in common]
+        bucket = [zlib.crc32(w) % buckets for w in listed]
+        lists = [[] for _ in range(buckets)]
+        for b, w in zip(bucket, listed):
+            lists[b].append(w)
+        columns = {"chunk": chunk, "doc_ids": ids, "sizes": packed([len(n) for n in numbers]),
+                   "numbers": packed(place[number]), "buckets": packed(bucket), "words": [BREAK.join(x) for x in lists]}
+        kinds = [pa.int64(), pa.list_(ids.type), pa.binary(), pa.binary(), pa.binary(), pa.list_(pa.binary())]
+        return pa.RecordBatch.from_arrays([pa.array([x], k) for x, k in zip(columns.values(), kinds)], [*columns])
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chunk, held, ids, numbers, words = TaskContext.get().partitionId() << 33, 0, [], [], {}
         for batch in batches:
-            ids_kind = batch.column("doc_id").type
-            for doc, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
+            for at, text in enumerate(batch.column("text")):
                 text = text.as_py()
                 if ids and held + len(text) > size:
-                    yield chunk()
-                    done, held = done + 1, 0
-                    ids, sizes, numbers, words = [], [], [], {}
-                found = [words.setdefault(w, len(words)) for w in words_of(text)]
-                ids.append(doc)
-                sizes.append(len(found))
-                numbers.append(np.array(found, "<u4"))
+                    yield row(chunk, pa.concat_arrays(ids), numbers, words)
+                    chunk, held, ids, numbers, words = chunk + 1, 0, [], [], {}
+                ids.append(batch.column("doc_id").slice(at, 1))
+                numbers.append(np.array([words.setdefault(w, len(words)) for w in words_of(text)], "int64"))
                 held += len(text)
         if ids:
-            yield chunk()
+            yield row(chunk, pa.concat_arrays(ids), numbers, words)
 
     return docs.select("doc_id", text_of().alias("text")).mapInArrow(
-        run, f"chunk bigint, doc_ids array<{kind}>, sizes array<bigint>, numbers binary, words array<binary>")
+        run, f"chunk bigint, doc_ids array<{kind}>, sizes binary, numbers binary, buckets binary, words array<binary>")
 
 
-def _encoded_words(words: DataFrame, vocabulary: bytes) -> DataFrame:
-    """``words`` (``word``) with ``ids``, the token ids as 32-bit numbers."""
+def _encoded(lists: DataFrame, vocabulary: bytes) -> DataFrame:
+    """``lists`` (``chunk``, ``bucket``, ``words``), of which all of a bucket are in one partition, with
+    how many token ids each word has (``lengths``) and the ``ids`` in place of the words."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = tiktoken.Encoding("ranks", pat_str=".", mergeable_ranks=ranks_of(vocabulary),
-                                      special_tokens={})
-        encode = tokenizer._core_bpe.encode_single_piece
+        encode = tiktoken.Encoding("ranks", pat_str=".", mergeable_ranks=ranks_of(vocabulary),
+                                   special_tokens={})._core_bpe.encode_single_piece
+        known: dict[bytes, list[int]] = {}
         for batch in batches:
-            ids = [np.array(encode(w), "<u4").tobytes() for w in batch.column("word").to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column("word"), pa.array(ids, pa.binary())], ["word", "ids"])
-
-    return words.mapInArrow(run, "word binary, ids binary")
+            lengths, ids = [], []
+            for words in batch.column("words").to_pylist():
+                words = words.split(BREAK)
+                if len(known) > KNOWN_WORDS:
+                    known.clear()
+                known.update((w, encode(w)) for w in words if w not in known)
+                found = [known[w] for w in words]
+                lengths.append(packed([len(f) for f in found]))
+                ids.append(packed([*chain.from_iterable(found)]))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("chunk"), batch.column("bucket"), pa.array(lengths, pa.binary()), pa.array(ids, pa.binary())],
+                ["chunk", "bucket", "lengths", "ids"])
+
+    return lists.mapInArrow(run, "chunk bigint, bucket int, lengths binary, ids binary")
 
 
 def ragged(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -121,42 +152,49 @@ def ragged(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndar
     return values[at]
 
 
+def _in_place(chunks: DataFrame, kind: str) -> DataFrame:
+    """``doc_id`` and ``ids`` of all texts of ``chunks``, whose ``coded`` holds the buckets' ids."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(batch.num_rows):
+                doc_ids = batch.column("doc_ids")[row].values
+                sizes, numbers, buckets = (unpacked(batch.column(c)[row].as_py()) for c in ("sizes", "numbers", "buckets"))
+                coded = batch.column("coded")[row].as_py() or []
+                ids, lengths = (np.concatenate([np.array([], "<u4"), *(unpacked(c[x]) for c in coded)]).astype("int64")
+                                for x in ("ids", "lengths"))
+                # The buckets' words, one bucket after the other, are the chunk's words in this order.
+                order = np.argsort(buckets, kind="stable")
+                start, length = np.empty((2, len(order)), "int64")
+                start[order], length[order] = np.cumsum(lengths) - lengths, lengths
+                last = np.append(0, np.cumsum(sizes, dtype="int64"))
+                # Some texts leave at a time, so that a chunk's ids are not held twice.
+                for a in range(0, len(doc_ids), 500):
+                    b = min(a + 500, len(doc_ids))
+                    part = numbers[last[a]:last[b]]
+                    edges = np.append(0, np.cumsum(length[part]))[last[a:b + 1] - last[a]]
+                    yield pa.RecordBatch.from_arrays(
+                        [doc_ids[a:b], pa.ListArray.from_arrays(
+                            edges.astype("int32"), ragged(ids, start[part], length[part]).astype("int32"))], ["doc_id", "ids"])
+
+    return chunks.mapInArrow(run, f"doc_id {kind}, ids array<int>")
+
+
 def encode(docs: DataFrame, vocabulary: str, chunk: int = CHUNK) -> DataFrame:
     """``doc_id`` and ``ids``, the token ids of the whole text, for every row of ``docs``.
 
     NULL and the empty text have no ids. Repeated rows and ids are kept, other columns are not read.
     ``vocabulary`` is the path of a rank file; the process that starts the job reads it and sends it
-    along. The texts are read once; a row for each chunk is written in between.
+    along. The texts are read once; a row for each chunk is written in between. A common word takes
+    part in the shuffle once for each chunk, not for each time that it occurs.
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
-    chunks = staged(_chunks(docs, chunk), "word-chunks")
-    words = chunks.select("chunk", F.posexplode("words").alias("number", "word"))
-    coded = staged(_encoded_words(words.select("word").distinct(), Path(vocabulary).read_bytes()), "encoded-words")
-    lists = words.join(coded, "word").groupBy("chunk").agg(
-        F.sort_array(F.collect_list(F.struct("number", "ids"))).getField("ids").alias("words"))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in range(batch.num_rows):
-                doc_ids, sizes = (batch.column(c)[row].values for c in ("doc_ids", "sizes"))
-                numbers = np.frombuffer(batch.column("numbers")[row].as_py(), "<u4")
-                coded = batch.column("words")[row].as_py() or []
-                length = np.array([len(x) // 4 for x in coded], "int64")
-                ids = np.frombuffer(b"".join(coded), "<u4").astype("int32")
-                ends = np.concatenate([[0], np.cumsum(length)])
-                last = np.concatenate([[0], np.cumsum(sizes.to_numpy())])
-                # A few million ids leave at a time, so that a huge chunk is not held twice.
-                for a in range(0, len(doc_ids), 1000):
-                    b = min(a + 1000, len(doc_ids))
-                    part = numbers[last[a]:last[b]]
-                    tokens = np.concatenate([[0], np.cumsum(length[part])])
-                    edges = tokens[last[a:b + 1] - last[a]].astype("int32")
-                    yield pa.RecordBatch.from_arrays(
-                        [doc_ids[a:b], pa.ListArray.from_arrays(edges, ragged(ids, ends[part], length[part]))],
-                        ["doc_id", "ids"])
-
-    return (chunks.drop("words").join(lists, "chunk", "left").select("doc_ids", "sizes", "numbers", "words")
-            .mapInArrow(run, f"doc_id {kind}, ids array<int>"))
+    buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    chunks = staged(_chunks(docs, chunk, buckets), "word-chunks")
+    lists = chunks.select("chunk", F.posexplode("words").alias("bucket", "words")).where(F.length("words") > 0)
+    coded = _encoded(lists.repartition(buckets, "bucket"), Path(vocabulary).read_bytes()).groupBy("chunk").agg(
+        F.sort_array(F.collect_list(F.struct("bucket", "lengths", "ids"))).alias("coded"))
+    return _in_place(chunks.drop("words").join(coded, "chunk", "left").select(
+        "doc_ids", "sizes", "numbers", "buckets", "coded"), kind)
 
 
 def decode(tokens: DataFrame, vocabulary: str) -> DataFrame:
