@@ -18,10 +18,18 @@ from scorebook.sources.landed import (REQUEST_KEYS, REQUIRED_FIELDS, chosen, dec
                                       missing_field, missing_field_fast)
 
 
+def element_text() -> Column:
+    """The elements of a decoded response as JSON text. The parser hands strings over without their
+    quotes and null as NULL; these are written back from the elements' own types."""
+    typed = F.try_variant_get(F.try_parse_json("text"), "$", "array<variant>")
+    return F.zip_with("elements", F.coalesce(typed, F.array()), lambda e, v: F.when(e.isNull(), "null").when(
+        F.to_json(v).startswith('"'), F.to_json(v)).otherwise(e))
+
+
 def json_payload_scan_of(feeds: dict[str, DataFrame]) -> DataFrame:
     parts = []
     for name, df in feeds.items():
-        d = (decode(df).where(F.col("usable")).select("response_id", "elements")
+        d = (decode(df).where(F.col("usable")).select("response_id", element_text().alias("elements"))
              .dropDuplicates(["response_id"]))
         parts.append(d.select(F.lit(name).alias("source"), "response_id",
                               F.posexplode("elements").alias("ordinal", "element")))
@@ -46,7 +54,7 @@ def response_checks(feeds: dict[str, DataFrame]) -> DataFrame:
     for name, df in feeds.items():
         d = decode(df.drop("usable"))
         reason = (F.when(F.col("status") != 200, F.lit("status"))
-                  .when(F.col("elements").isNull(), F.lit("not_json_array"))
+                  .when(~F.col("usable"), F.lit("not_json_array"))
                   .when(F.coalesce(missing_field_fast("text", REQUIRED_FIELDS[name]),
                                    missing_field("elements", REQUIRED_FIELDS[name])),
                         F.lit("missing_field")))
@@ -163,10 +171,10 @@ def fetch_plan(spark: SparkSession, root: str) -> DataFrame:
 
 
 def kept_pages(team_pages: DataFrame) -> DataFrame:
-    """``(crawl_id, page, teams, text)``: per crawl, the pages a sequential reader keeps,
+    """``(crawl_id, page, teams)``: per crawl, the pages a sequential reader keeps,
     i.e. every page below the first one from 0 up with no usable response or an empty
     array. The window runs over one row per page, never over teams."""
-    pages = chosen(team_pages, list(REQUEST_KEYS["team_pages"]), ["teams", "text"],
+    pages = chosen(team_pages, list(REQUEST_KEYS["team_pages"]), ["teams"],
                    extra={"teams": F.size("elements").cast("bigint")})
     full = pages.where((F.col("teams") > 0) & (F.col("page") >= 0))
     w = Window.partitionBy("crawl_id").orderBy("page")

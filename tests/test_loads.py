@@ -1,5 +1,7 @@
 """Storage round trips and rerun properties of the maintenance jobs."""
 
+import json
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -206,3 +208,61 @@ def test_season_load_rerun_after_failure(spark, sf_dir, tmp_path, monkeypatch):
     assert after_rerun == rows(loads.season_load(spark, sf_dir, archive=clean))
     for name in ("tournaments", "match_results", "match_details", "award_results", "award_names"):
         assert rows(read_table(spark, broken, name)) == rows(read_table(spark, clean, name))
+
+
+def test_a_second_source_leaves_the_seasons_of_the_archive(spark, tmp_path):
+    arch = str(tmp_path / "arch")
+    game = lambda year: match(f"{year}a_qm1", f"{year}a", year, ["frc1"], ["frc2"], 1, 2, 5)
+    batch = spark.createDataFrame([game(2024)], sinks.TABLES["match_results"])
+    sinks.replace_seasons(batch, arch, "match_results")
+    other = write_tables(spark, tmp_path / "other", match_results=[game(2019)])
+    sinks.copy_tables(spark, other, arch, ["match_results"])
+    assert [r.year for r in read_table(spark, arch, "match_results").collect()] == [2024]
+
+
+def test_an_interrupted_copy_is_made_again(spark, tmp_path, monkeypatch):
+    arch = str(tmp_path / "arch")
+    root = write_tables(spark, tmp_path / "src", match_results=[
+        match(f"{y}a_qm1", f"{y}a", y, ["frc1"], ["frc2"], 1, 2, 5) for y in (2023, 2024)])
+    write = sinks.write_table
+
+    def half(df, target, name):
+        write(df.where("year = 2023"), target, name)
+        raise RuntimeError("made-up failure for the test")
+
+    monkeypatch.setattr(sinks, "write_table", half)
+    with pytest.raises(RuntimeError):
+        sinks.copy_tables(spark, root, arch, ["match_results"])
+    monkeypatch.setattr(sinks, "write_table", write)
+    for _ in range(2):
+        sinks.copy_tables(spark, root, arch, ["match_results"])
+        assert read_table(spark, arch, "match_results").count() == 2
+
+
+def test_a_failure_while_a_season_is_emptied_loses_no_other(spark, tmp_path, monkeypatch):
+    arch = str(tmp_path / "arch")
+    stored = [match(f"{y}a_qm1", f"{y}a", y, ["frc1"], ["frc2"], 1, 2, 5) for y in (2022, 2023, 2024)]
+    sinks.replace_seasons(spark.createDataFrame(stored, sinks.TABLES["match_results"]), arch, "match_results")
+    empty = sinks.empty_seasons
+
+    def failing(*args):
+        raise RuntimeError("made-up failure for the test")
+
+    batch = spark.createDataFrame([stored[2]], sinks.TABLES["match_results"])
+    monkeypatch.setattr(sinks, "empty_seasons", failing)
+    with pytest.raises(RuntimeError):
+        loads._replace_loaded(spark, batch, arch, "match_results", [2023, 2024])
+    monkeypatch.setattr(sinks, "empty_seasons", empty)
+    loads._replace_loaded(spark, batch, arch, "match_results", [2023, 2024])
+    assert sorted(r.year for r in read_table(spark, arch, "match_results").collect()) == [2022, 2024]
+
+
+def test_elements_are_json_text_and_every_unusable_body_has_a_reason(spark, tmp_path):
+    bodies = [b'[{"b": 1, "a": "x"}, "y", null, "{", 2, [1, null], "12"]', b"[] <html>", b'[{"a": 1}]]', b"[]"]
+    landed(spark, str(tmp_path), "event_feed", [
+        (i, 1, 2024, 0, "2024-05-01 00:00:00", 200, bytearray(b)) for i, b in enumerate(bodies)], "chunk INT")
+    feed = {"event_feed": read_table(spark, str(tmp_path), "event_feed")}
+    found = feeds.json_payload_scan_of(feed).orderBy("response_id", "ordinal").collect()
+    assert [json.loads(r.element) for r in found] == json.loads(bodies[0])
+    reasons = {r.response_id: r.reason for r in feeds.response_checks(feed).collect()}
+    assert reasons == {0: "missing_field", 1: "not_json_array", 2: "not_json_array", 3: None}
