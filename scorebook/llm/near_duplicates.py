@@ -2,10 +2,10 @@
 full shingle sets decide.
 
 Texts with equal shingle sets are one node. Nodes whose signatures agree in a band share a
-bucket. A bucket is not searched pair by pair: in each of two rounds a few of its nodes are compared
-with all that are not yet connected to them, and what is found connects whole groups, so a group of
-any size takes few comparisons for each text. The buckets that still hold several groups are then
-finished by an exact join on the rarest shingles, which leaves no similar pair between them out.
+bucket. A bucket is not searched pair by pair: its nodes are compared with the most central one, the one
+that shares most buckets, and what is found connects whole groups, so a group of any size takes few
+comparisons for each text. The buckets that still hold several groups are then finished by an exact
+join on the rarest shingles, which leaves no similar pair between them out.
 """
 
 from __future__ import annotations
@@ -27,8 +27,9 @@ BANDS, ROWS = 40, 6
 #: Signature values compared between two tests of a pair, and the chance, at which it is dropped,
 #: that it is similar enough after all.
 BATCH, MISS = 48, 1e-6
-#: Nodes of a bucket that each round compares with its others at once.
-DRAWS = (1, 8)
+#: Rounds in which buckets are compared with one of their texts, and of how many bands the first one
+#: takes one.
+TURNS, FIRST_BANDS = 2, 4
 #: Counters for how common shingles are; where several share one, only the join's cost suffers.
 SLOT_BITS, PIECE = 23, 1 << 15
 LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
@@ -117,17 +118,22 @@ def components(links: DataFrame) -> DataFrame:
 
     Each node takes the smallest label among its neighbours' and then that label's own, until
     nothing changes, so long chains shrink by half or more at each step."""
+    spark, work, step = links.sparkSession, job_dir(links.sparkSession, "components"), 0
     both = staged(links.select("a", "b").unionByName(links.select(F.col("b").alias("a"),
-                                                                  F.col("a").alias("b"))), "links")
+                                                                  F.col("a").alias("b"))), "links", work)
     labels = staged(both.groupBy("a").agg(F.least("a", F.min("b")).alias("component"))
-                    .withColumnRenamed("a", "node"), "labels")
+                    .withColumnRenamed("a", "node"), "labels", work)
     while True:
+        step += 1
         heard = both.join(labels, F.col("a") == F.col("node")).select(F.col("b").alias("node"), "component")
         lowest = staged(heard.unionByName(labels).groupBy("node").agg(F.min("component").alias("component")),
-                        "labels")
+                        f"lowest-{step}", work)
         jump = lowest.select(F.col("node").alias("component"), F.col("component").alias("next"))
-        new = staged(lowest.join(jump, "component").select("node", F.col("next").alias("component")), "labels")
+        new = staged(lowest.join(jump, "component").select("node", F.col("next").alias("component")),
+                     f"labels-{step}", work)
         if not new.join(labels, ["node", "component"], "left_anti").head(1):
+            new = staged(new, "labels")
+            remove_own_folder(spark, work)
             return new
         labels = new
 
@@ -174,7 +180,7 @@ def crossing_pairs(texts: DataFrame, size: int, percent: int, folder: str) -> Da
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, sizes, early, found = [], [], [], [np.array([], "int64")]
+            rows, sizes, left, found = [], [], [np.array([], "int64")], [np.array([], "int64")]
             for row, text in enumerate(batch.column("text")):
                 hashes = shingles(text.as_py(), size)
                 n = len(hashes)
@@ -184,15 +190,16 @@ def crossing_pairs(texts: DataFrame, size: int, percent: int, folder: str) -> Da
                 places = np.flatnonzero(seen[first] > 1)
                 rows += [row] * len(places)
                 sizes += [n] * len(places)
-                early.append(places <= n - -(-2 * percent * n // (100 + percent)))
+                left.append(n - places)
                 found.append(hashes[first[places]].view("int64"))
             taken = batch.select(["node", "component"]).take(pa.array(rows, pa.int64()))
             yield pa.RecordBatch.from_arrays(
-                [*taken.columns, pa.array(sizes, pa.int64()), pa.array(np.concatenate([np.array([], bool), *early])),
-                 pa.array(np.concatenate(found))], ["node", "component", "n", "early", "shingle"])
+                [*taken.columns, pa.array(sizes, pa.int64()), pa.array(np.concatenate(left)),
+                 pa.array(np.concatenate(found))], ["node", "component", "n", "left", "shingle"])
 
     rare = staged(texts.select("node", "component", "text").mapInArrow(
-        run, "node bigint, component bigint, n bigint, early boolean, shingle bigint"), "rare-shingles", folder)
+        run, "node bigint, component bigint, n bigint, left bigint, shingle bigint"), "rare-shingles", folder)
+    rare = rare.withColumn("early", F.col("left") * (100 + percent) >= 2 * percent * F.col("n"))
     several = rare.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"),
                                           F.max("early").alias("early")).where("early and low < high")
     rare = staged(rare.join(several.select("shingle"), "shingle", "left_semi"), "shared-shingles", folder)
@@ -200,11 +207,14 @@ def crossing_pairs(texts: DataFrame, size: int, percent: int, folder: str) -> Da
     less = rare.where("early").select("shingle", F.col("component").alias("of_a")).distinct()
     more = rare.select("shingle", F.col("component").alias("of_b")).distinct()
     side = lambda rows, x: rows.select("shingle", F.col("component").alias(f"of_{x}"), F.col("node").alias(x),
-                                       F.col("n").alias(f"n_{x}"))
+                                       F.col("n").alias(f"n_{x}"), F.col("left").alias(f"left_{x}"))
+    # The shingles from the first shared one on must still hold all that similar sets share.
+    needed = percent * (F.col("n_a") + F.col("n_b"))
     return (less.join(more, "shingle").where("of_a != of_b")
             .join(side(rare.where("early"), "a"), ["shingle", "of_a"])
             .join(side(rare, "b"), ["shingle", "of_b"])
-            .where((F.col("n_a") <= F.col("n_b")) & (100 * F.col("n_a") >= percent * F.col("n_b")))
+            .where((F.col("n_a") <= F.col("n_b")) & (100 * F.col("n_a") >= percent * F.col("n_b"))
+                   & ((100 + percent) * F.least("left_a", "left_b") >= needed))
             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
 
 
@@ -216,18 +226,25 @@ def near_groups(items: DataFrame, size: int = 5, percent: int = 80) -> DataFrame
 
     A pair at 80 % shares none of the 40 bands with a chance of 5 in a million.
     """
-    sketches = staged(_sketches(items, size), "sketches")
+    spark = items.sparkSession
+    begin = job_dir(spark, "sketches")
+    sketches = staged(_sketches(items, size), "sketches", begin)
+    sizes = staged(sketches.select("node", "n_shingles"), "sizes")
     filled = sketches.where("n_shingles > 0")
-    same = staged(filled.groupBy("same").agg(F.min("node").alias("first")), "same-sets")
+    same = staged(filled.groupBy("same").agg(F.min("node").alias("first")), "same-sets", begin)
     member = staged(filled.select("node", "same").join(same, "same").select("node", "first"), "members")
     firsts = member.where("node = first").select("node")
     spread = (filled.select("node", bands_of(F.col("signature")).alias("bands"))
-              .join(firsts, "node", "left_semi").select("node", F.explode("bands").alias("band")))
+              .join(firsts, "node", "left_semi").select("node", F.posexplode("bands").alias("number", "band")))
     shared = staged(spread.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band"),
-                    "shared-bands")
-    buckets = staged(spread.join(shared, "band", "left_semi"), "buckets")
-    busy = buckets.select("node").distinct()
+                    "shared-bands", begin)
+    buckets = staged(spread.join(shared, "band", "left_semi"), "buckets", begin)
+    busy = staged(buckets.groupBy("node").agg(F.count("*").alias("busy")), "busy-nodes", begin)
+    buckets = staged(buckets.join(busy, "node").select("node", "number", "band", F.struct(
+        (-F.col("busy")).alias("busy"), F.xxhash64("node").alias("draw"), "node").alias("rank")), "buckets")
     signatures = staged(filled.select("node", "signature").join(busy, "node", "left_semi"), "signatures")
+    # What was written so far is as large as the texts' signatures; only what is still read stays.
+    remove_own_folder(spark, begin)
 
     def sets_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -247,7 +264,6 @@ def near_groups(items: DataFrame, size: int = 5, percent: int = 80) -> DataFrame
         return 100 * both >= percent * (len(one) + len(other) - both)
 
     links = tested = None
-    spark = items.sparkSession
     groups = spark.createDataFrame([], "node bigint, component bigint")
 
     def connect(pairs: DataFrame, folder: str) -> None:
@@ -268,26 +284,25 @@ def near_groups(items: DataFrame, size: int = 5, percent: int = 80) -> DataFrame
 
     def grouped(folder: str) -> DataFrame:
         return staged(buckets.join(groups, "node", "left").select(
-            "band", "node", F.coalesce("component", "node").alias("component")), "buckets", folder)
+            "band", "number", "node", "rank", F.coalesce("component", "node").alias("component")), "buckets", folder)
 
-    # At first the draw is the same in all bands, so that a group's buckets draw the same few nodes.
-    # Later, few buckets are left and each draws on its own; every component in it has the same
-    # chance, so a text that is only linked with some of a large group is compared with all of it.
+    # A text that shares many buckets is close to the middle of its group, so most of the group is
+    # similar to it. Each bucket is compared with its most central text: at first some buckets of
+    # all texts, then all buckets, where one text stands for each component.
     folder = None
-    for turn, count in enumerate(DRAWS):
+    for turn in range(TURNS):
         last, folder = folder, job_dir(spark, "round")
         now = grouped(folder)
         if last:
             remove_own_folder(spark, last)
-        draws = [F.min(F.struct(F.xxhash64("component", F.col("band") if turn else F.lit(0), F.lit(turn), F.lit(i)),
-                                F.xxhash64("node", F.lit(turn), F.lit(i)),
-                                F.col("node").alias("leader"), F.col("component").alias("of")))
-                 for i in range(count)]
+        if turn:
+            now = now.groupBy("band", "component").agg(F.min("rank").alias("rank")).select("*", "rank.node")
+        else:
+            now = now.where(F.col("number") % FIRST_BANDS == 0)
         leaders = staged(now.groupBy("band").agg(
-            F.array(*draws).alias("drawn"), F.min("component").alias("low"), F.max("component").alias("high"))
-            .where("low < high").select("band", F.explode("drawn").alias("drawn"))
-            .select("band", "drawn.leader", "drawn.of").distinct(), "leaders", folder)
-        buckets = now.drop("component").join(leaders.select("band"), "band", "left_semi")
+            F.min(F.struct("rank", "component")).alias("first"), F.min("component").alias("low"),
+            F.max("component").alias("high")).where("low < high").select(
+            "band", F.col("first.rank.node").alias("leader"), F.col("first.component").alias("of")), "leaders", folder)
         connect(now.join(leaders, "band").where("component != of").select(
             F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b")).distinct(), folder)
     last, folder = folder, job_dir(spark, "round")
@@ -302,17 +317,12 @@ def near_groups(items: DataFrame, size: int = 5, percent: int = 80) -> DataFrame
     remove_own_folder(spark, folder)
     found = member.join(groups.withColumnRenamed("node", "first"), "first", "left").select(
         "node", F.coalesce("component", "first").alias("component"))
-    return sketches.select("node", "n_shingles").join(found, "node", "left").select(
+    return sizes.join(found, "node", "left").select(
         "node", "n_shingles", F.coalesce("component", "node").alias("component"))
 
 
-def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
-    """All columns of ``docs`` with ``n_shingles``, ``component_id`` (the smallest ``doc_id`` of
-    the group) and ``kept``, true for one row of each group.
-
-    NULL counts as the empty text, which is in no group but its own. A row without a ``doc_id``
-    is kept only if its whole group has none; of repeated rows one is kept.
-    """
+def _marked(docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """The rows of ``docs`` as ``doc``, with ``n_shingles``, ``component_id`` and ``kept``."""
     columns = F.struct(*docs.columns).alias("doc")
     items = staged(docs.select(columns, F.monotonically_increasing_id().alias("node")), "documents")
     texts = items.select("node", text_of("doc.text").alias("text"))
@@ -323,15 +333,28 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     marks = groups.join(first, "component").select(
         "node", "n_shingles", F.col("first.doc_id").alias("component_id"),
         (F.col("node") == F.col("first.node")).alias("kept"))
-    return items.join(marks, "node").select("doc.*", "n_shingles", "component_id", "kept")
+    return items.join(marks, "node").drop("node")
+
+
+def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
+    """All columns of ``docs`` with ``n_shingles``, ``component_id`` (the smallest ``doc_id`` of
+    the group) and ``kept``, true for one row of each group, in place of any columns of these names.
+
+    NULL counts as the empty text, which is in no group but its own. A row without a ``doc_id``
+    is kept only if its whole group has none; of repeated rows one is kept.
+    """
+    docs = docs.drop("n_shingles", "component_id", "kept")
+    return _marked(docs, size, percent).select("doc.*", "n_shingles", "component_id", "kept")
 
 
 def document_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The group of near duplicates of every document, on runs of four words."""
+    """The group of near duplicates of every document, on runs of four words. Here a document is
+    kept if its group is named after it, also where several rows have that id."""
     docs = table(spark, sf_dir, "documents").select("doc_id", "text")
-    return near_duplicates(docs, size=4).select("doc_id", "n_shingles", "component_id", "kept")
+    return near_duplicates(docs, size=4).select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(
+        F.col("component_id")).alias("kept"))
 
 
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
     """``docs`` with one row of each group of near duplicates, all columns unchanged."""
-    return near_duplicates(docs).where("kept").select(docs.columns)
+    return _marked(docs, 5, 80).where("kept").select("doc.*")
