@@ -10,8 +10,10 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -22,6 +24,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from scorebook.llm.byte_pairs import words_of
 from scorebook.llm.staging import staged, table, text_of
 
 SEQUENCE = 1024
@@ -30,6 +33,7 @@ END_ID = 0
 VOCABULARY = "byte_bpe_50k.tiktoken"
 SPLIT = (r"'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s")
 SPECIAL = {"<|endoftext|>": 50256}
+LONG_SPACE = re.compile(r"\s{10000}")
 #: What names a part.
 PART = ["file", "block", "part"]
 
@@ -41,6 +45,18 @@ def encoder(ranks: bytes) -> tiktoken.Encoding:
                              mergeable_ranks={base64.b64decode(t): int(i) for t, i in pairs})
 
 
+def ids_of(text: str, tokenizer: tiktoken.Encoding) -> np.ndarray:
+    """The token ids of a text, in which special tokens count as such."""
+    if not LONG_SPACE.search(text):
+        return tokenizer.encode_to_numpy(text, allowed_special="all")
+    # The library's pattern overflows on very long white space, so such texts are cut into words here.
+    ids = []
+    for part in re.split(f"({'|'.join(map(re.escape, SPECIAL))})", text):
+        ids += [SPECIAL[part]] if part in SPECIAL else chain.from_iterable(
+            tokenizer._core_bpe.encode_single_piece(w.encode("utf-8", "replace")) for w in words_of(part))
+    return np.array(ids, "uint32")
+
+
 def with_origin(docs: DataFrame) -> DataFrame:
     """``docs`` with the ``file`` that a task reads a row from and where its ``block`` begins there;
     an empty name for rows that come from no file or were shuffled since."""
@@ -64,7 +80,7 @@ def tokenized(docs: DataFrame, ranks: bytes) -> DataFrame:
             for text, origin in zip(batch.column("text"), origins):
                 if origin != last:
                     total, last = 0, origin
-                found = tokenizer.encode_to_numpy(text.as_py(), allowed_special="all")
+                found = ids_of(text.as_py(), tokenizer)
                 ids.append(np.append(found, END_ID).astype("<u2").tobytes())
                 sizes.append(len(found) + 1)
                 starts.append(total)
@@ -94,8 +110,9 @@ def pack(docs: DataFrame, vocabulary: str, sequence: int = SEQUENCE) -> DataFram
     kind = docs.schema["doc_id"].dataType.simpleString()
     # By length first, as the numbers in the names get more digits.
     before = Window.orderBy(F.length("file"), *PART).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (parts.groupBy(PART).agg(F.sum("tokens").alias("total"))
-               .select(*PART, F.coalesce(F.sum("total").over(before), F.lit(0)).alias("offset")))
+    # Written, so that its size is known: then it goes to the token ids, and these stay where they are.
+    offsets = staged(parts.groupBy(PART).agg(F.sum("tokens").alias("total"))
+                     .select(*PART, F.coalesce(F.sum("total").over(before), F.lit(0)).alias("offset")), "part-offsets")
     placed = parts.join(offsets, PART).select(
         "doc_id", "ids", (F.col("start") + F.col("offset")).alias("at"))
 

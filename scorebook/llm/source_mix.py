@@ -90,10 +90,11 @@ def mix(docs: DataFrame, totals: DataFrame | None = None, **options) -> DataFram
                              **options)
     earlier = Window.partitionBy("source").orderBy("piece").rowsBetween(
         Window.unboundedPreceding, -1)
-    starts = (sums.withColumn("start", F.coalesce(F.sum("words").over(earlier), F.lit(0)))
+    # Written, so that its size is known: then it goes to the documents, and these are not moved for it.
+    starts = staged((sums.withColumn("start", F.coalesce(F.sum("words").over(earlier), F.lit(0)))
               .join(targets.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of")))
               .select(F.col("source").alias("of"), F.col("piece").alias("of_piece"), "start",
-                      "source_size", "target", "demand"))
+                      "source_size", "target", "demand")), "piece-starts")
     within = (Window.partitionBy("source", "piece").orderBy("shuffle_key", "size")
               .rowsBetween(Window.unboundedPreceding, -1))
     placed = (docs.withColumn("before", F.coalesce(F.sum("size").over(within), F.lit(0)))

@@ -129,15 +129,18 @@ def odds_of(text: str, model: np.ndarray, known: dict[str, float]) -> float:
 def train(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> np.ndarray:
     """Fit the classifier on ``labels`` (``doc_id``, ``toxic``), using at most ``sample_rows``
     documents of each class, chosen by a hash of their id; unlabelled rows are passed over. The
-    training runs in one task, on that sample alone."""
+    training runs in one task, on that sample alone. Of a text over ``SAMPLE_CHARS`` characters, a
+    stretch of that length from a place given by the same hash is used. Without labelled documents
+    the model is the constant share of toxic labels, or 0.001 without labels."""
     labels = labels.where("toxic is not null and doc_id is not null").groupBy("doc_id").agg(
         F.max("toxic").alias("toxic"))
     share = labels.agg(F.avg("toxic")).first()[0]
     share = min(max(share or 0.0, 0.001), 0.999)
     chosen = [labels.where(F.col("toxic") == c).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows)
               for c in (0, 1)]
-    sample = docs.join(chosen[0].unionByName(chosen[1]), "doc_id").where(
-        F.char_length(text_of()) <= SAMPLE_CHARS).select("doc_id", text_of().alias("text"), "toxic")
+    start = 1 + F.pmod(F.xxhash64("doc_id"), F.greatest(F.lit(1), F.char_length("text") - SAMPLE_CHARS + 1)).cast("int")
+    sample = (docs.select("doc_id", text_of().alias("text")).join(chosen[0].unionByName(chosen[1]), "doc_id")
+              .select("doc_id", F.substring("text", start, F.lit(SAMPLE_CHARS)).alias("text"), "toxic"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = sorted((r["doc_id"], r["text"], r["toxic"]) for b in batches for r in b.to_pylist())
@@ -145,12 +148,13 @@ def train(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) ->
         yield pa.RecordBatch.from_pydict({"model": [model.tobytes()]})
 
     fitted = sample.repartition(1).mapInArrow(run, "model binary").first()
-    return np.frombuffer(bytes(fitted[0]), "float32")
+    return fit([], np.array([], bool), share) if fitted is None else np.frombuffer(bytes(fitted[0]), "float32")
 
 
 def toxicity(docs: DataFrame, model: np.ndarray) -> DataFrame:
-    """All columns of ``docs`` with ``score``, the chance from 0 to 1 that the whole text is
-    toxic. NULL counts as empty; texts without words get the corpus's share."""
+    """All columns of ``docs`` with ``score``, the chance from 0 to 1 that the whole text is toxic, in
+    place of any column of that name. NULL counts as empty; all texts without words get the same
+    score, the model's constant term."""
 
     @F.pandas_udf("double")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
@@ -162,6 +166,12 @@ def toxicity(docs: DataFrame, model: np.ndarray) -> DataFrame:
     return docs.withColumn("score", score(text_of()))
 
 
+def without_toxic(docs: DataFrame, model: np.ndarray) -> DataFrame:
+    """The rows of ``docs`` that are less likely toxic than not, all columns unchanged."""
+    rows = docs.select(F.struct(*docs.columns).alias("doc"), "text")
+    return toxicity(rows, model).where("score < 0.5").select("doc.*")
+
+
 def held_out(doc_id: Column) -> Column:
     """Whether a row's label is kept for testing: one in five, by the checksum of its id."""
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0, F.lit(False))

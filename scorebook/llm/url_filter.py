@@ -31,7 +31,7 @@ class Rule:
 
 
 RULES = (Rule("org", "/", "allow"), Rule("example.org", "/es/", "block"),
-         Rule("example.org", "/en/1", "allow"), Rule("com", "/fr/", "allow"),
+         Rule("example.org", "/en/1", "block"), Rule("com", "/fr/", "allow"),
          Rule("com", "/de/", "block"))
 #: Words in host names that mark advertising and spam sites.
 SPAM_WORDS = ("ads", "adult", "bets", "casino", "pills", "porn", "spam", "warez")
