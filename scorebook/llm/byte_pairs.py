@@ -70,10 +70,14 @@ def ranks_of(vocabulary: bytes) -> dict[bytes, int]:
     return {base64.b64decode(t): int(i) for t, i in (x.split() for x in vocabulary.splitlines() if x)}
 
 
+def squeezed(data: bytes) -> bytes:
+    return zstandard.ZstdCompressor(level=9).compress(data)
+
+
 def packed(values: np.ndarray | list[int]) -> bytes:
     """Numbers below 2 ** 32, compressed: their first bytes, then their second ones, and so on."""
     planes = np.asarray(values, "<u4").view("u1").reshape(-1, 4).T
-    return zstandard.ZstdCompressor().compress(planes.tobytes())
+    return squeezed(planes.tobytes())
 
 
 def unpacked(held: bytes) -> np.ndarray:
@@ -99,7 +103,7 @@ def _chunks(docs: DataFrame, size: int, buckets: int) -> DataFrame:
         for b, w in zip(bucket, listed):
             lists[b].append(w)
         columns = {"chunk": chunk, "doc_ids": ids, "sizes": packed([len(n) for n in numbers]),
-                   "numbers": packed(place[number]), "buckets": packed(bucket), "words": [BREAK.join(x) for x in lists]}
+                   "numbers": packed(place[number]), "buckets": packed(bucket), "words": [squeezed(BREAK.join(x)) if x else b"" for x in lists]}
         kinds = [pa.int64(), pa.list_(ids.type), pa.binary(), pa.binary(), pa.binary(), pa.list_(pa.binary())]
         return pa.RecordBatch.from_arrays([pa.array([x], k) for x, k in zip(columns.values(), kinds)], [*columns])
 
@@ -131,7 +135,7 @@ def _encoded(lists: DataFrame, vocabulary: bytes) -> DataFrame:
         for batch in batches:
             lengths, ids = [], []
             for words in batch.column("words").to_pylist():
-                words = words.split(BREAK)
+                words = zstandard.ZstdDecompressor().decompress(words).split(BREAK)
                 if len(known) > KNOWN_WORDS:
                     known.clear()
                 known.update((w, encode(w)) for w in words if w not in known)
