@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from scorebook.llm.near_duplicates import LOWER, ODD, near_groups
 from scorebook.llm.staging import staged, table, text_of
+from scorebook.session import job_dir, remove_own_folder
 
 MIN_WORDS = 40
 
@@ -89,70 +90,96 @@ def marks(hashes: np.ndarray, min_words: int) -> np.ndarray:
     return np.flatnonzero(stretches(least, width, np.maximum) == runs)
 
 
+def _copies(items: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Of ``items`` with the same text only the first is searched: ``members`` (``item``, ``doc_id``,
+    ``text_of``, the first item) and ``texts`` (``text_of``, ``low``, ``high``, ``copies``)."""
+    digests = staged(items.select("item", "doc_id", F.unhex(F.sha2("text", 256)).alias("same")), "digests", folder)
+    texts = staged(digests.groupBy("same").agg(
+        F.min("item").alias("text_of"), F.min("doc_id").alias("low"), F.max("doc_id").alias("high"),
+        F.count("*").alias("copies")), "distinct-texts", folder)
+    return (staged(digests.join(texts, "same").select("item", "doc_id", "text_of"), "members", folder),
+            texts.drop("same"))
+
+
+def _shared(rows: DataFrame, column: str) -> DataFrame:
+    """The values of ``column`` that texts of several documents have."""
+    return rows.groupBy(column).agg(F.min("low").alias("first_doc_id"), F.max("high").alias("last_doc_id"),
+                                    F.sum("copies").alias("documents")).where("first_doc_id < last_doc_id").drop("last_doc_id")
+
+
 def equal_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """All passages of at least ``min_words`` words that another document has too, word for word,
     whatever the white space: the columns of ``repeated_passages`` and ``last``, the number of the
     line in which the passage ends."""
-    kind = docs.schema["doc_id"].dataType.simpleString()
+    spark = docs.sparkSession
+    work = job_dir(spark, "equal-passages")
     half = (min_words + 1) // 2
     items = staged(docs.select("doc_id", text_of().alias("text"), F.monotonically_increasing_id().alias("item")),
-                   "documents")
+                   "documents", work)
+    members, texts = _copies(items, work)
+
+    def rows_of(batch: pa.RecordBatch, counts: list[int], **columns: list[np.ndarray]) -> pa.RecordBatch:
+        owner = batch.column("item").take(pa.array(np.repeat(np.arange(len(counts)), counts)))
+        return pa.RecordBatch.from_arrays([owner, *[pa.array(np.concatenate([np.array([], "int64"), *c])) for c in columns.values()]],
+                                          ["text_of", *columns])
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, places, found = [np.array([], "int64")], [np.array([], "int64")], [np.array([], "int64")]
-            for row, text in enumerate(batch.column("text")):
+            places, found = [], []
+            for text in batch.column("text"):
                 hashes = word_hashes(text.as_py())
-                if len(hashes) >= min_words:
-                    at = marks(hashes, min_words)
-                    rows.append(np.full(len(at), row))
-                    places.append(at)
-                    found.append(stretches(hashes, half, _mix)[at].view("int64"))
-            taken = batch.select(["item", "doc_id"]).take(pa.array(np.concatenate(rows)))
-            yield pa.RecordBatch.from_arrays(
-                [*taken.columns, pa.array(np.concatenate(places)), pa.array(np.concatenate(found))],
-                ["item", "doc_id", "at", "mark"])
+                at = marks(hashes, min_words) if len(hashes) >= min_words else np.array([], "int64")
+                places.append(at)
+                found.append(stretches(hashes, half, _mix)[at].view("int64") if len(at) else at)
+            yield rows_of(batch, [len(at) for at in places], at=places, mark=found)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, parts = [], []
-            for row, (text, spots) in enumerate(zip(batch.column("text"), batch.column("spots"))):
-                text = text.as_py()
-                runs = stretches(word_hashes(text), min_words, _mix)
+            places, found = [], []
+            for text, spots in zip(batch.column("text"), batch.column("spots")):
+                runs = stretches(word_hashes(text.as_py()), min_words, _mix)
                 spots = spots.values.to_numpy()
                 change = np.zeros(len(runs) + min_words, "int64")
                 np.add.at(change, np.maximum(spots - (min_words - half), 0), 1)
                 np.add.at(change, spots + 1, -1)
                 at = np.flatnonzero(np.cumsum(change)[:len(runs)])
-                start, end, line = word_places(text)
-                to = at + min_words - 1
-                rows.append(np.full(len(at), row))
-                parts.append((at, runs[at].view("int64"), start[at], end[to], line[at], line[to]))
-            if rows:
-                taken = batch.select(["item", "doc_id"]).take(pa.array(np.concatenate(rows)))
-                yield pa.RecordBatch.from_arrays(
-                    [*taken.columns, *[pa.array(np.concatenate(x)) for x in zip(*parts)]],
-                    ["item", "doc_id", "at", "run", "start", "end", "paragraph", "last"])
-
-    def shared(rows: DataFrame, column: str) -> DataFrame:
-        return rows.groupBy(column).agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("high"),
-                                        F.count("*").alias("documents")).where("first_doc_id < high").drop("high")
-
-    marked = staged(items.mapInArrow(mark, f"item bigint, doc_id {kind}, at bigint, mark bigint"), "marks")
-    spots = marked.join(shared(marked, "mark").select("mark"), "mark", "left_semi").groupBy("item").agg(
+                places.append(at)
+                found.append(runs[at].view("int64"))
+            yield rows_of(batch, [len(at) for at in places], at=places, run=found)
+
+    def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            number, found = [], {"start": [], "length": [], "paragraph": [], "last": []}
+            for text, spans in zip(batch.column("text"), batch.column("spans")):
+                start, end, line = word_places(text.as_py())
+                begin, to = (spans.values.field(x).to_numpy() for x in ("begin", "to"))
+                number.append(spans.values.field("span").to_numpy())
+                for column, values in zip(found.values(), (start[begin], end[to] - start[begin], line[begin], line[to])):
+                    column.append(values)
+            yield rows_of(batch, [len(n) for n in number], span=number, **found)
+
+    marked = staged(items.mapInArrow(mark, "text_of bigint, at bigint, mark bigint").join(texts, "text_of"), "marks", work)
+    spots = marked.join(_shared(marked, "mark").select("mark"), "mark", "left_semi").groupBy("text_of").agg(
         F.collect_list("at").alias("spots"))
-    runs = staged(items.join(spots, "item").mapInArrow(
-        compare, f"item bigint, doc_id {kind}, at bigint, run bigint, start bigint, end bigint, "
-                 "paragraph bigint, last bigint"), "runs")
+    # What is written and shuffled for each word of a shared stretch is its place and a hash.
+    runs = staged(items.join(spots, F.col("item") == F.col("text_of")).select("item", "text", "spots").mapInArrow(
+        compare, "text_of bigint, at bigint, run bigint"), "runs", work)
     # Runs at successive words make one passage.
-    order = Window.partitionBy("item", "first_doc_id").orderBy("at")
-    return (runs.join(shared(runs, "run"), "run").withColumn("passage", F.col("at") - F.row_number().over(order))
-            .groupBy("item", "first_doc_id", "passage").agg(
-                F.first("doc_id").alias("doc_id"), F.min("paragraph").alias("paragraph"),
-                F.min("start").alias("start"), (F.max("end") - F.min("start")).alias("length"),
-                F.max("documents").alias("documents"), F.max("last").alias("last"))
-            .select("doc_id", "paragraph", "start", "length", "first_doc_id", "documents",
-                    F.coalesce(F.col("doc_id") == F.col("first_doc_id"), F.lit(False)).alias("kept"), "last"))
+    order = Window.partitionBy("text_of", "first_doc_id").orderBy("at")
+    spans = staged(runs.join(_shared(runs.join(texts, "text_of"), "run"), "run")
+                   .select("text_of", "first_doc_id", "at", "documents")
+                   .withColumn("passage", F.col("at") - F.row_number().over(order))
+                   .groupBy("text_of", "first_doc_id", "passage").agg(
+                       F.min("at").alias("begin"), (F.max("at") + min_words - 1).alias("to"), F.max("documents").alias("documents"))
+                   .withColumn("span", F.monotonically_increasing_id()), "spans", work)
+    grouped = spans.groupBy("text_of").agg(F.collect_list(F.struct("span", "begin", "to")).alias("spans"))
+    places = items.join(grouped, F.col("item") == F.col("text_of")).select("item", "text", "spans").mapInArrow(
+        locate, "text_of bigint, span bigint, start bigint, length bigint, paragraph bigint, last bigint")
+    found = staged(places.join(spans.select("span", "first_doc_id", "documents"), "span").join(members, "text_of").select(
+        "doc_id", "paragraph", "start", "length", "first_doc_id", "documents",
+        F.coalesce(F.col("doc_id") == F.col("first_doc_id"), F.lit(False)).alias("kept"), "last"), "equal-passages")
+    remove_own_folder(spark, work)
+    return found
 
 
 def similar_paragraphs(docs: DataFrame, min_words: int = MIN_WORDS, percent: int = 80) -> DataFrame:
@@ -185,7 +212,7 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, percent: int
     document repeats by itself is not returned.
     """
     similar = staged(similar_paragraphs(docs, min_words, percent), "similar-paragraphs")
-    equal = staged(equal_passages(docs, min_words), "equal-passages")
+    equal = equal_passages(docs, min_words)
     # Of a paragraph that is returned as a whole, its parts need not be.
     known = similar.select("doc_id", "paragraph", "first_doc_id", "kept", F.col("paragraph").alias("last")).distinct()
     return similar.unionByName(equal.join(known, known.columns, "left_anti").drop("last"))
