@@ -158,6 +158,20 @@ def test_passages_inside_longer_lines_and_over_several_short_ones(documents):
         (1, 0, 1, 3, True), (2, 1, 1, 3, False), (3, 0, 1, 3, False)}
 
 
+def test_passages_of_copies_and_of_rows_without_an_id(documents):
+    words = [f"p{i}" for i in range(45)]
+    copy = " ".join(["x", *words])
+    rows = [(7, copy), (5, copy), (5, copy), (None, copy), (3, "y\n" + " ".join(words)), (8, LONG), (8, LONG), (9, None), (10, "")]
+    found = repeated_passages.equal_passages(documents(rows)).collect()
+    cut = [(r.doc_id, r.first_doc_id, r.documents, r.kept, r.start, r.paragraph) for r in found]
+    # The copies share one word more with each other than with document 3.
+    whole = {(r.doc_id, r.length) for r in found if r.first_doc_id == 5}
+    assert whole == {(i, len(" ".join(["x", *words[:39]]))) for i in (5, 7, None)}
+    assert sorted(x for x in cut if x[1] == 3 and x[0] is not None) == [
+        (3, 3, 5, True, 2, 1), (5, 3, 5, False, 2, 0), (5, 3, 5, False, 2, 0), (7, 3, 5, False, 2, 0)]
+    assert repeated_passages.equal_passages(documents([])).count() == 0
+
+
 def test_context_model_gives_probabilities():
     keys, sizes = lm.grams_of([b"the cat sat on the mat".split(), [], b"that".split()])
     assert sizes.tolist() == [23, 1, 5] and len(keys) == 29
