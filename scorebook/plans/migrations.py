@@ -15,11 +15,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from scorebook.session import path_exists, remove_own_folder
+from scorebook.session import mark, path_exists, remove_own_folder
+from scorebook.sources.sinks import finished
 
 BREAKDOWN_COLUMN = "score_breakdown"
 
 
+def _rewrite(spark: SparkSession, staged: str, path: str) -> None:
+    # Static: files of an unpartitioned table, which still hold the column, must go as well.
+    (spark.read.parquet(staged).write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .partitionBy("year").parquet(path))
+
+
 def split_breakdowns(spark: SparkSession, matches_path: str,
                      breakdowns_path: str) -> DataFrame | None:
     """Move the breakdown JSON out of a wide matches table.
@@ -27,8 +34,15 @@ def split_breakdowns(spark: SparkSession, matches_path: str,
     The breakdowns table (key, year, score_breakdown, NULLs included) is written first; the
     matches table is then rewritten without the column through a staged copy, because a
     path can not be overwritten while it is being read. A table that is absent or already
-    split is left alone and ``None`` is returned, so a second run changes nothing.
+    split is left alone and ``None`` is returned, so a second run changes nothing. Where an
+    earlier run stopped while it rewrote the matches, they are restored from its staged copy.
     """
+    staged = f"{matches_path.rstrip('/')}.split"
+    restored = f"{staged}/_restored"
+    if path_exists(spark, f"{staged}/_SUCCESS") and not (path_exists(spark, restored) or finished(spark, matches_path)):
+        _rewrite(spark, staged, matches_path)
+        mark(spark, restored)
+        return spark.read.parquet(breakdowns_path).select("key", "year", BREAKDOWN_COLUMN)
     if not path_exists(spark, matches_path):
         return None
     wide = spark.read.parquet(matches_path)
@@ -37,12 +51,9 @@ def split_breakdowns(spark: SparkSession, matches_path: str,
     (wide.select("key", "year", BREAKDOWN_COLUMN).sortWithinPartitions("year", "key")
      .write.mode("overwrite").option("partitionOverwriteMode", "static")
      .partitionBy("year").parquet(breakdowns_path))
-    staged = f"{matches_path.rstrip('/')}.split-{spark.sparkContext.applicationId}"
-    narrow = wide.drop(BREAKDOWN_COLUMN)
-    narrow.write.mode("overwrite").partitionBy("year").parquet(staged)
-    # Static: files of an unpartitioned table, which still hold the column, must go as well.
-    (spark.read.parquet(staged).select(*narrow.columns).write.mode("overwrite")
-     .option("partitionOverwriteMode", "static").partitionBy("year").parquet(matches_path))
+    (wide.drop(BREAKDOWN_COLUMN).write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .partitionBy("year").parquet(staged))
+    _rewrite(spark, staged, matches_path)
     remove_own_folder(spark, staged)
     return spark.read.parquet(breakdowns_path).select("key", "year", BREAKDOWN_COLUMN)
 

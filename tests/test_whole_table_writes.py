@@ -1,5 +1,7 @@
 """Whole-table writes in a session that overwrites only the partitions it writes to."""
 
+import shutil
+
 import pytest
 
 from scorebook.plans import awards
@@ -42,3 +44,24 @@ def test_only_whole_json_arrays_count(spark):
 
 def test_a_backslash_in_an_award_pattern_is_a_plain_character(spark, sf_dir):
     assert awards.award_winners_by_name(spark, sf_dir, "100\\%").count() == 0
+
+
+def test_a_split_that_stopped_is_repaired_by_the_next_run(spark, tmp_path, monkeypatch):
+    from scorebook.plans import migrations
+
+    matches, details = f"{tmp_path}/m.parquet", f"{tmp_path}/b.parquet"
+    spark.createDataFrame([("a", 2020, "{}"), ("b", 2021, None)], "key string, year int, score_breakdown string").write.parquet(matches)
+    rewrite = migrations._rewrite
+
+    def stopping(spark, staged, path):
+        # What an overwrite leaves behind that stops after it has deleted the old files.
+        shutil.rmtree(path)
+        raise RuntimeError("made-up failure for the test")
+
+    monkeypatch.setattr(migrations, "_rewrite", stopping)
+    with pytest.raises(RuntimeError):
+        split_breakdowns(spark, matches, details)
+    monkeypatch.setattr(migrations, "_rewrite", rewrite)
+    assert split_breakdowns(spark, matches, details).count() == 2
+    assert {tuple(r) for r in spark.read.parquet(matches).select("key", "year").collect()} == {("a", 2020), ("b", 2021)}
+    assert split_breakdowns(spark, matches, details) is None
