@@ -7,9 +7,12 @@ from pyspark.sql import functions as F
 
 from scorebook import schemas
 from scorebook.plans.feeds import kept_pages
-from scorebook.sources.archive import FEED_TABLES, read_table, read_table_or_none, table_path
+from scorebook.sources.archive import landed_ddl, read_table, read_table_or_none, table_path
 from scorebook.sources.fetch import event_requests, fetch, season_requests, team_page_requests
 
+#: Bodies compress well, and readers take many rows of a row group at once, so row groups stay small.
+ROW_GROUP_BYTES = 8 << 20
+
 
 def _next_id(spark: SparkSession, landing: str, name: str, column: str, year: int | None = None) -> int:
     """One above the largest ``column`` landed so far (for ``year``)."""
@@ -21,8 +24,8 @@ def _next_id(spark: SparkSession, landing: str, name: str, column: str, year: in
 
 
 def _land(responses: DataFrame, landing: str, name: str) -> None:
-    (responses.select(*schemas.columns(FEED_TABLES[name]))
-     .write.mode("append").parquet(table_path(landing, name)))
+    (responses.select(*schemas.columns(landed_ddl(name)))
+     .write.option("parquet.block.size", str(ROW_GROUP_BYTES)).mode("append").parquet(table_path(landing, name)))
 
 
 def land_seasons(spark: SparkSession, landing: str, base_url: str, years: list[int],
@@ -43,7 +46,7 @@ def land_seasons(spark: SparkSession, landing: str, base_url: str, years: list[i
     requests = event_requests(read_table(spark, landing, "event_feed").where(new))
     for endpoint, name in (("matches", "match_feed"), ("awards", "award_feed")):
         _land(fetch(requests.where(F.col("endpoint") == endpoint), base_url, headers, threads,
-                    partitions=spread), landing, name)
+                    partitions=spread, in_parts=True), landing, name)
     return [*snapshots.values()]
 
 
@@ -72,6 +75,6 @@ def land_refresh(spark: SparkSession, landing: str, base_url: str, years: list[i
     out = read_table(spark, landing, "team_pages").where(F.col("crawl_id") == crawl).withColumn(
         "source", F.lit("team_pages"))
     for name in ("event_feed", "match_feed", "award_feed") if snapshots else ():
-        rows = read_table(spark, landing, name).where(F.col("snapshot_id").isin(snapshots))
+        rows = read_table(spark, landing, name).where(F.col("snapshot_id").isin(snapshots)).drop("part")
         out = out.unionByName(rows.withColumn("source", F.lit(name)), allowMissingColumns=True)
     return out

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from scorebook import schemas
 from scorebook.session import job_dir
 from scorebook.sources.archive import Archive
-from scorebook.sources.landed import REQUEST_KEYS, chosen, parse_elements
+from scorebook.sources.landed import chosen, parse_elements, request_keys
 
 RESULT = ("red_teams", "blue_teams", "red_score", "blue_score")
 
@@ -17,12 +17,13 @@ def match_versions(match_feed: DataFrame) -> DataFrame:
     """The reports on an event are numbered by snapshot. A match starts a new version where the report
     before lacks it or gives another result. Windows hold an event's reports or a match's, of which each
     snapshot adds one."""
-    reports = chosen(match_feed, list(REQUEST_KEYS["match_feed"]), ["text"])
+    reports = chosen(match_feed, request_keys(match_feed, "match_feed"), ["text"])
     by_snapshot = Window.partitionBy("event_key").orderBy("snapshot_id")
-    numbers = reports.select("event_key", "snapshot_id", F.row_number().over(by_snapshot).alias("report"),
+    numbers = reports.select("event_key", "snapshot_id").distinct().select("event_key", "snapshot_id", F.row_number().over(by_snapshot).alias("report"),
                              F.lead("snapshot_id").over(by_snapshot).alias("next"))
-    found = reports.select("event_key", "snapshot_id", F.posexplode(parse_elements("text", schemas.MATCH_ELEMENT))).select(
-        "event_key", "snapshot_id", "pos", "col.key", F.struct(
+    part = "part" if "part" in reports.columns else F.lit(0).alias("part")
+    found = reports.select("event_key", "snapshot_id", part, F.posexplode(parse_elements("text", schemas.MATCH_ELEMENT))).select(
+        "event_key", "snapshot_id", F.struct("part", "pos").alias("pos"), "col.key", F.struct(
             F.col("col.alliances.red.team_keys").alias("red_teams"), F.col("col.alliances.blue.team_keys").alias("blue_teams"),
             F.col("col.alliances.red.score").alias("red_score"), F.col("col.alliances.blue.score").alias("blue_score")).alias("result"))
     held = (found.where("key is not null").groupBy("event_key", "snapshot_id", "key")

@@ -1,6 +1,8 @@
 import json
+from io import BytesIO
 
 from scorebook.plans.fetching import land_refresh, land_seasons
+from scorebook.plans.feeds import fetch_plan
 from scorebook.plans.loads import season_load, team_snapshot_load
 from scorebook.sources import fetch
 
@@ -52,3 +54,32 @@ def test_first_fetch_of_a_season_can_be_loaded(spark, tmp_path):
     assert loaded == {"events": 40, "matches": 40, "breakdowns": 40, "awards": 40, "award_types": 1}
     assert team_snapshot_load(spark, landing).count() == 19
     assert land_seasons(spark, landing, f"file://{api}", [2024]) == [2024002]
+
+
+def test_long_array_leaves_in_parts_cut_between_elements(monkeypatch):
+    monkeypatch.setattr(fetch, "PART", 16)
+    body = b' [ {"a": "],[\xff"} ,12345678901234567890, "x\\"]" ,[1, [2]],null\n] '
+    parts = list(fetch.parts_of(BytesIO(body)))
+    assert parts == [b'[{"a": "],[\xff"}]', b"[12345678901234567890]", b'["x\\"]" ,[1, [2]]]', b"[null]"]
+    for other in (b"<html>" * 9, b"[1, 2" * 9, b'[{"a": 1}] and more than that', b"[1,,2]" + b" " * 40):
+        assert list(fetch.parts_of(BytesIO(other))) == [other]
+
+
+def test_event_with_a_long_response_is_loaded_whole(spark, tmp_path):
+    """The responses are made up for the test; that on the matches has over 3 MB."""
+    api, landing = tmp_path / "api", str(tmp_path / "landing")
+    (api / "events").mkdir(parents=True)
+    (api / "event" / "2024e").mkdir(parents=True)
+    (api / "events" / "2024").write_text(json.dumps([{"key": "2024e", "name": "e", "event_code": "e", "event_type": 0}]))
+    side = {"team_keys": ["frc1"], "score": 3}
+    (api / "event" / "2024e" / "matches").write_text(json.dumps([
+        {"key": f"2024e_qm{i}", "event_key": "2024e", "comp_level": "qm", "match_number": i,
+         "alliances": {"red": side, "blue": side}, "score_breakdown": {"note": "x" * 1000}} for i in range(3000)]))
+    (api / "event" / "2024e" / "awards").write_text("[]")
+    land_seasons(spark, landing, f"file://{api}", [2024])
+    longest = spark.read.parquet(f"{landing}/match_feed.parquet").selectExpr("max(length(body))").first()[0]
+    assert longest <= fetch.PART + 2
+    assert {(r.endpoint, r.attempts, r.usable) for r in fetch_plan(spark, landing).collect()} == {
+        ("matches", 1, True), ("awards", 1, True)}
+    loaded = {r["table_name"]: r["rows"] for r in season_load(spark, landing).collect()}
+    assert (loaded["matches"], loaded["breakdowns"]) == (3000, 3000)
