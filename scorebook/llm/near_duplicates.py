@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from hashlib import blake2b
-from math import comb
+from math import comb, log
 
 import numpy as np
 import pandas as pd
@@ -32,9 +32,12 @@ BATCH, MISS = 48, 1e-6
 TURNS, FIRST_BANDS = 2, 4
 #: Counters for how common shingles are; where several share one, only the join's cost suffers.
 SLOT_BITS, PIECE = 23, 1 << 15
+#: How much larger the sets of one size class are than those of the one before.
+SIZE_STEP = 1.02
 LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 ODD = np.random.default_rng(1).integers(0, 1 << 63, 64, dtype="uint64") * 2 + 1
 FACTORS, TERMS = np.random.default_rng(2).integers(0, 1 << 32, (2, BANDS * ROWS), dtype="uint32")
+FACTORS |= 1
 
 
 def shingles(text: str, size: int) -> np.ndarray:
@@ -46,17 +49,18 @@ def shingles(text: str, size: int) -> np.ndarray:
     hashes = pd.util.hash_array(np.array(words, object), categorize=False)
     size = min(size, len(words))
     runs = np.full(len(words) - size + 1, size, "uint64")
-    for i in range(size):
-        runs += hashes[i:len(hashes) - size + i + 1] * ODD[i]
+    for i, spread in enumerate(np.multiply.outer(ODD[:size], hashes)):
+        runs += spread[i:len(hashes) - size + i + 1]
     runs ^= runs >> np.uint64(31)
-    return np.unique(runs * ODD[-1])
+    runs *= ODD[-1]
+    runs.sort()
+    return runs[np.append(True, runs[1:] != runs[:-1])]
 
 
 def signature(hashes: np.ndarray) -> np.ndarray:
     """The MinHash signature of a set that is not empty."""
-    low = (hashes >> np.uint64(32)).astype("uint32")
-    factors = (FACTORS | 1)[:, None]
-    parts = [(low[i:i + 2048] * factors + TERMS[:, None]).min(1) for i in range(0, len(low), 2048)]
+    low = (hashes >> np.uint64(32)).astype("uint32")[:, None]
+    parts = [(low[i:i + 256] * FACTORS + TERMS).min(0) for i in range(0, len(low), 256)]
     return np.minimum.reduce(parts)
 
 
@@ -174,13 +178,15 @@ def crossing_pairs(texts: DataFrame, size: int, percent: int, folder: str) -> Da
 
     With the shingles of each set sorted from rare to common, the first that two similar sets share
     comes so early in both that the rest can still hold the overlap they need. That is among the
-    first fifth or so of the larger set and the first ninth of the smaller one.
+    first fifth or so of the larger set and the first ninth of the smaller one. How far back it may
+    stand in the larger set depends on both sizes, so a shingle brings together only sets of sizes
+    and places that leave room for the overlap.
     """
     common = texts.sparkSession.sparkContext.broadcast(_commonness(texts, size))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, sizes, left, found = [], [], [np.array([], "int64")], [np.array([], "int64")]
+            rows, sizes, classes, left, found = [], [], [], [np.array([], "int64")], [np.array([], "int64")]
             for row, text in enumerate(batch.column("text")):
                 hashes = shingles(text.as_py(), size)
                 n = len(hashes)
@@ -190,29 +196,39 @@ def crossing_pairs(texts: DataFrame, size: int, percent: int, folder: str) -> Da
                 places = np.flatnonzero(seen[first] > 1)
                 rows += [row] * len(places)
                 sizes += [n] * len(places)
+                classes += [int(log(n or 1, SIZE_STEP))] * len(places)
                 left.append(n - places)
                 found.append(hashes[first[places]].view("int64"))
             taken = batch.select(["node", "component"]).take(pa.array(rows, pa.int64()))
             yield pa.RecordBatch.from_arrays(
-                [*taken.columns, pa.array(sizes, pa.int64()), pa.array(np.concatenate(left)),
-                 pa.array(np.concatenate(found))], ["node", "component", "n", "left", "shingle"])
+                [*taken.columns, pa.array(sizes, pa.int64()), pa.array(classes, pa.int64()),
+                 pa.array(np.concatenate(left)), pa.array(np.concatenate(found))],
+                ["node", "component", "n", "size_class", "left", "shingle"])
 
     rare = staged(texts.select("node", "component", "text").mapInArrow(
-        run, "node bigint, component bigint, n bigint, left bigint, shingle bigint"), "rare-shingles", folder)
-    rare = rare.withColumn("early", F.col("left") * (100 + percent) >= 2 * percent * F.col("n"))
-    several = rare.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"),
-                                          F.max("early").alias("early")).where("early and low < high")
-    rare = staged(rare.join(several.select("shingle"), "shingle", "left_semi"), "shared-shingles", folder)
+        run, "node bigint, component bigint, n bigint, size_class bigint, left bigint, shingle bigint"),
+        "rare-shingles", folder)
+    # The smaller set of a pair (a) has the shingle early. Each class of such sets is summed up first, and
+    # a larger set (b) stays only where its class can hold a similar one of another component.
+    early = rare.where(F.col("left") * (100 + percent) >= 2 * percent * F.col("n"))
+    classes = early.groupBy("shingle", "size_class").agg(
+        F.min("n").alias("least"), F.max("n").alias("most"), F.max("left").alias("most_left"),
+        F.min("component").alias("low"), F.max("component").alias("high"))
+    larger = staged(rare.drop("size_class").join(classes, "shingle").where(
+        ((F.col("low") != F.col("component")) | (F.col("high") != F.col("component")))
+        & (F.col("least") <= F.col("n")) & (100 * F.col("most") >= percent * F.col("n"))
+        & ((100 + percent) * F.least("left", "most_left") >= percent * (F.col("least") + F.col("n"))))
+        .select(rare.columns), "larger-sets", folder)
     # Components are paired before their nodes, so that a large one is not paired with itself.
-    less = rare.where("early").select("shingle", F.col("component").alias("of_a")).distinct()
-    more = rare.select("shingle", F.col("component").alias("of_b")).distinct()
-    side = lambda rows, x: rows.select("shingle", F.col("component").alias(f"of_{x}"), F.col("node").alias(x),
+    place = ["shingle", "size_class"]
+    parts = lambda rows, x: rows.select(*place, F.col("component").alias(f"of_{x}")).distinct()
+    side = lambda rows, x: rows.select(*place, F.col("component").alias(f"of_{x}"), F.col("node").alias(x),
                                        F.col("n").alias(f"n_{x}"), F.col("left").alias(f"left_{x}"))
     # The shingles from the first shared one on must still hold all that similar sets share.
     needed = percent * (F.col("n_a") + F.col("n_b"))
-    return (less.join(more, "shingle").where("of_a != of_b")
-            .join(side(rare.where("early"), "a"), ["shingle", "of_a"])
-            .join(side(rare, "b"), ["shingle", "of_b"])
+    return (parts(early, "a").join(parts(larger, "b"), place).where("of_a != of_b")
+            .join(side(early, "a"), [*place, "of_a"])
+            .join(side(larger, "b"), [*place, "of_b"])
             .where((F.col("n_a") <= F.col("n_b")) & (100 * F.col("n_a") >= percent * F.col("n_b"))
                    & ((100 + percent) * F.least("left_a", "left_b") >= needed))
             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
@@ -227,12 +243,12 @@ def near_groups(items: DataFrame, size: int = 5, percent: int = 80) -> DataFrame
     A pair at 80 % shares none of the 40 bands with a chance of 5 in a million.
     """
     spark = items.sparkSession
-    begin = job_dir(spark, "sketches")
+    begin, own = job_dir(spark, "sketches"), job_dir(spark, "near-groups")
     sketches = staged(_sketches(items, size), "sketches", begin)
-    sizes = staged(sketches.select("node", "n_shingles"), "sizes")
+    sizes = staged(sketches.select("node", "n_shingles"), "sizes", own)
     filled = sketches.where("n_shingles > 0")
     same = staged(filled.groupBy("same").agg(F.min("node").alias("first")), "same-sets", begin)
-    member = staged(filled.select("node", "same").join(same, "same").select("node", "first"), "members")
+    member = staged(filled.select("node", "same").join(same, "same").select("node", "first"), "members", own)
     firsts = member.where("node = first").select("node")
     spread = (filled.select("node", bands_of(F.col("signature")).alias("bands"))
               .join(firsts, "node", "left_semi").select("node", F.posexplode("bands").alias("number", "band")))
@@ -241,8 +257,8 @@ def near_groups(items: DataFrame, size: int = 5, percent: int = 80) -> DataFrame
     buckets = staged(spread.join(shared, "band", "left_semi"), "buckets", begin)
     busy = staged(buckets.groupBy("node").agg(F.count("*").alias("busy")), "busy-nodes", begin)
     buckets = staged(buckets.join(busy, "node").select("node", "number", "band", F.struct(
-        (-F.col("busy")).alias("busy"), F.xxhash64("node").alias("draw"), "node").alias("rank")), "buckets")
-    signatures = staged(filled.select("node", "signature").join(busy, "node", "left_semi"), "signatures")
+        (-F.col("busy")).alias("busy"), F.xxhash64("node").alias("draw"), "node").alias("rank")), "buckets", own)
+    signatures = staged(filled.select("node", "signature").join(busy, "node", "left_semi"), "signatures", own)
     # What was written so far is as large as the texts' signatures; only what is still read stays.
     remove_own_folder(spark, begin)
 
@@ -266,18 +282,18 @@ def near_groups(items: DataFrame, size: int = 5, percent: int = 80) -> DataFrame
     links = tested = None
     groups = spark.createDataFrame([], "node bigint, component bigint")
 
-    def connect(pairs: DataFrame, folder: str) -> None:
+    def connect(pairs: DataFrame, folder: str, step: int) -> None:
         """Add the similar ones of ``pairs`` to the links and the groups."""
         nonlocal links, tested, groups
         if tested is not None:
             pairs = pairs.join(tested, ["a", "b"], "left_anti")
-        pairs = staged(pairs, "pairs")
+        pairs = staged(pairs, f"pairs-{step}", own)
         tested = pairs if tested is None else tested.unionByName(pairs)
         close = staged(_similar(pairs, signatures, "signature", likely), "close-pairs", folder)
         ends = close.select(F.explode(F.array("a", "b")).alias("node")).distinct()
         sets = staged(items.join(staged(ends, "ends", folder), "node", "left_semi").select("node", "text")
                       .mapInArrow(sets_of, "node bigint, hashes binary"), "shingle-sets", folder)
-        new = staged(_similar(close, sets, "hashes", linked), "new-links")
+        new = staged(_similar(close, sets, "hashes", linked), f"new-links-{step}", own)
         if new.head(1):
             links = new if links is None else links.unionByName(new)
             groups = components(links)
@@ -304,7 +320,7 @@ def near_groups(items: DataFrame, size: int = 5, percent: int = 80) -> DataFrame
             F.max("component").alias("high")).where("low < high").select(
             "band", F.col("first.rank.node").alias("leader"), F.col("first.component").alias("of")), "leaders", folder)
         connect(now.join(leaders, "band").where("component != of").select(
-            F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b")).distinct(), folder)
+            F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b")).distinct(), folder, turn)
     last, folder = folder, job_dir(spark, "round")
     now = grouped(folder)
     remove_own_folder(spark, last)
@@ -313,12 +329,14 @@ def near_groups(items: DataFrame, size: int = 5, percent: int = 80) -> DataFrame
     rest = staged(now.join(unfinished, "band", "left_semi").select("node", "component").distinct(), "rest", folder)
     if rest.head(1):
         texts = staged(items.join(rest, "node").select("node", "component", "text"), "rest-texts", folder)
-        connect(crossing_pairs(texts, size, percent, folder), folder)
+        connect(crossing_pairs(texts, size, percent, folder), folder, TURNS)
     remove_own_folder(spark, folder)
     found = member.join(groups.withColumnRenamed("node", "first"), "first", "left").select(
         "node", F.coalesce("component", "first").alias("component"))
-    return sizes.join(found, "node", "left").select(
-        "node", "n_shingles", F.coalesce("component", "node").alias("component"))
+    found = staged(sizes.join(found, "node", "left").select(
+        "node", "n_shingles", F.coalesce("component", "node").alias("component")), "near-groups")
+    remove_own_folder(spark, own)
+    return found
 
 
 def _marked(docs: DataFrame, size: int, percent: int) -> DataFrame:
@@ -326,7 +344,7 @@ def _marked(docs: DataFrame, size: int, percent: int) -> DataFrame:
     columns = F.struct(*docs.columns).alias("doc")
     items = staged(docs.select(columns, F.monotonically_increasing_id().alias("node")), "documents")
     texts = items.select("node", text_of("doc.text").alias("text"))
-    groups = staged(near_groups(texts, size, percent), "near-groups")
+    groups = near_groups(texts, size, percent)
     ids = groups.join(items.select("node", "doc.doc_id"), "node")
     first = staged(ids.groupBy("component").agg(F.min(F.struct(
         F.col("doc_id").isNull(), "doc_id", "node")).alias("first")), "first")

@@ -138,6 +138,37 @@ def test_a_near_duplicate_among_thousands_of_texts_from_one_template(documents):
     assert [(r.doc_id, r.component_id) for r in found] == [(2100, 700)]
 
 
+def joined_rows(plan):
+    """The most rows that a join of a finished query made."""
+    kind = plan.getClass().getSimpleName()
+    if kind == "AdaptiveSparkPlanExec":
+        return joined_rows(plan.executedPlan())
+    if kind.endswith("QueryStageExec"):
+        return joined_rows(plan.plan())
+    made = plan.metrics().get("numOutputRows").get().value() if "Join" in kind else 0
+    return max([made, *(joined_rows(plan.children().apply(i)) for i in range(plan.children().size()))])
+
+
+def test_texts_at_the_edge_of_a_large_group_do_not_meet_all_of_it(spark, tmp_path):
+    shared = [f"s{i}" for i in range(100)]
+    rows = [(i, 0, " ".join(shared)) for i in range(150)]
+    # Each of these lacks 15 of the shared words and has 15 of its own, so it is 74 % similar.
+    for i in range(40):
+        lacks = {(i * 15 + j) % 100 for j in range(15)}
+        rows.append((200 + i, 200 + i, " ".join([w for j, w in enumerate(shared) if j not in lacks] + [f"o{i}_{j}" for j in range(15)])))
+    # These two are 82 % similar to the group.
+    for i in (300, 301):
+        rows.append((i, i, " ".join(shared[5 * (i - 300) + 10:] + shared[:5 * (i - 300)] + [f"p{i}_{j}" for j in range(5)])))
+    texts = spark.createDataFrame(rows, "node bigint, component bigint, text string")
+    pairs = near.crossing_pairs(texts, 1, 80, str(tmp_path))
+    found = {(r.a, r.b) for r in pairs.collect()}
+    sets = {i: (c, set(t.split())) for i, c, t in rows}
+    similar = {(a, b) for a, (c, x) in sets.items() for b, (d, y) in sets.items()
+               if a < b and c != d and 100 * len(x & y) >= 80 * len(x | y)}
+    assert (0, 300) in similar and similar <= found
+    assert joined_rows(pairs._jdf.queryExecution().executedPlan()) < 20 * len(rows)
+
+
 def test_repeated_passages_are_found_and_others_left_alone(documents):
     passage = " ".join(f"p{i}" for i in range(60))
     rows = [(1, f"one\n{passage}"), (2, passage + " more\ntwo"), (3, LONG), (4, None), (5, f"{LONG} x{passage[:9]}\n")]
