@@ -185,19 +185,22 @@ def equal_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
 def similar_paragraphs(docs: DataFrame, min_words: int = MIN_WORDS, percent: int = 80) -> DataFrame:
     """The paragraphs that other documents repeat with at least ``percent`` of the runs of five
     words in common, with the columns of ``repeated_passages``."""
+    work = job_dir(docs.sparkSession, "similar-paragraphs")
     items = staged(paragraphs(docs, min_words).withColumn("node", F.monotonically_increasing_id()),
-                   "paragraphs")
+                   "paragraphs", work)
     groups = near_groups(items.select("node", "text"), percent=percent).select("node", "component")
     found = staged(groups.join(items, "node").select(
         "node", "component", "doc_id", "paragraph", "start", F.char_length("text").alias("length")),
-        "passages")
+        "passages", work)
     order = F.struct(F.col("doc_id").isNull(), "doc_id", "paragraph", "node")
     shared = staged(found.groupBy("component").agg(
         F.min(order).alias("first"), F.min("doc_id").alias("low"), F.max("doc_id").alias("high"),
-        F.count("*").alias("documents")).where("low < high"), "shared-passages")
-    return found.join(shared, "component").select(
+        F.count("*").alias("documents")).where("low < high"), "shared-passages", work)
+    similar = staged(found.join(shared, "component").select(
         "doc_id", "paragraph", "start", "length", F.col("low").alias("first_doc_id"), "documents",
-        (F.col("node") == F.col("first.node")).alias("kept"))
+        (F.col("node") == F.col("first.node")).alias("kept")), "similar-paragraphs")
+    remove_own_folder(docs.sparkSession, work)
+    return similar
 
 
 def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, percent: int = 80) -> DataFrame:
@@ -211,7 +214,7 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, percent: int
     the others leaves each passage once. Passages can overlap. NULL texts have none; what one
     document repeats by itself is not returned.
     """
-    similar = staged(similar_paragraphs(docs, min_words, percent), "similar-paragraphs")
+    similar = similar_paragraphs(docs, min_words, percent)
     equal = equal_passages(docs, min_words)
     # Of a paragraph that is returned as a whole, its parts need not be.
     known = similar.select("doc_id", "paragraph", "first_doc_id", "kept", F.col("paragraph").alias("last")).distinct()
