@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 
-from scorebook.llm.staging import staged, table, text_of
+from scorebook.llm.staging import table, text_of
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 #: Characters of the texts that share a word list; a longer text has one for itself.
@@ -125,6 +125,19 @@ def _chunks(docs: DataFrame, size: int, buckets: int) -> DataFrame:
         run, f"chunk bigint, doc_ids array<{kind}>, sizes binary, numbers binary, buckets binary, words array<binary>")
 
 
+def _listed(chunks: DataFrame) -> DataFrame:
+    """``chunk``, ``bucket`` and ``words`` for each bucket that has words of a chunk."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = [(chunk, bucket, words) for chunk, lists in zip(batch.column("chunk").to_pylist(), batch.column("words"))
+                    for bucket, words in enumerate(lists.as_py()) if words]
+            columns = zip(*rows) if rows else ((),) * 3
+            yield pa.RecordBatch.from_arrays([pa.array(x, k) for x, k in zip(columns, (pa.int64(), pa.int32(), pa.binary()))],
+                                             ["chunk", "bucket", "words"])
+
+    return chunks.mapInArrow(run, "chunk bigint, bucket int, words binary")
+
+
 def _encoded(lists: DataFrame, vocabulary: bytes) -> DataFrame:
     """``lists`` (``chunk``, ``bucket``, ``words``), of which all of a bucket are in one partition, with
     how many token ids each word has (``lengths``) and the ``ids`` in place of the words."""
@@ -188,17 +201,16 @@ def encode(docs: DataFrame, vocabulary: str, chunk: int = CHUNK) -> DataFrame:
 
     NULL and the empty text have no ids. Repeated rows and ids are kept, other columns are not read.
     ``vocabulary`` is the path of a rank file; the process that starts the job reads it and sends it
-    along. The texts are read once; a row for each chunk is written in between. A common word takes
-    part in the shuffle once for each chunk, not for each time that it occurs.
+    along. The texts are read once. A common word takes part in the shuffle once for each chunk, not for
+    each time that it occurs. Each read of the result encodes anew, so store it if it is needed twice.
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
     buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    chunks = staged(_chunks(docs, chunk, buckets), "word-chunks")
-    lists = chunks.select("chunk", F.posexplode("words").alias("bucket", "words")).where(F.length("words") > 0)
-    coded = _encoded(lists.repartition(buckets, "bucket"), Path(vocabulary).read_bytes()).groupBy("chunk").agg(
+    # Both uses of the chunks take all their columns, so Spark shuffles them once and reads that twice.
+    chunks = _chunks(docs, chunk, buckets).repartition(buckets, "chunk")
+    coded = _encoded(_listed(chunks).repartition(buckets, "bucket"), Path(vocabulary).read_bytes()).groupBy("chunk").agg(
         F.sort_array(F.collect_list(F.struct("bucket", "lengths", "ids"))).alias("coded"))
-    return _in_place(chunks.drop("words").join(coded, "chunk", "left").select(
-        "doc_ids", "sizes", "numbers", "buckets", "coded"), kind)
+    return _in_place(chunks.join(coded, "chunk", "left"), kind)
 
 
 def decode(tokens: DataFrame, vocabulary: str) -> DataFrame:

@@ -36,3 +36,12 @@ def test_long_white_space_and_no_rows(documents, vocabulary):
     rows = byte_pairs.encode(documents([(1, " " * 1_000_000 + "x")]), vocabulary).collect()
     assert len(rows) == 1 and len(rows[0].ids) > 10_000
     assert byte_pairs.encode(documents([]), vocabulary).count() == 0
+
+
+def test_chunks_are_shuffled_once_for_both_uses(documents, vocabulary):
+    tokens = byte_pairs.encode(documents([(i, f"text {i}") for i in range(50)]), vocabulary, 40)
+    assert len(tokens.collect()) == 50
+    plan = tokens._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    # The chunks for the join, the same ones again for their word lists, and these lists.
+    shuffles = [line for line in plan.splitlines() if "REPARTITION_BY_NUM" in line]
+    assert len(shuffles) == 3 and sum("ReusedExchange" in line for line in shuffles) == 1
