@@ -10,14 +10,14 @@ join on the rarest shingles, which leaves no similar pair between them out.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from hashlib import blake2b
 from math import comb, log
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorebook.llm.staging import staged, table, text_of
@@ -32,6 +32,8 @@ BATCH, MISS = 48, 1e-6
 TURNS, FIRST_BANDS = 2, 4
 #: Counters for how common shingles are; where several share one, only the join's cost suffers.
 SLOT_BITS, PIECE = 23, 1 << 15
+#: Into how many ranges the bands' hashes are dealt, and how many words are hashed at once.
+RANGES, WORDS = 1024, 1 << 16
 #: How much larger the sets of one size class are than those of the one before.
 SIZE_STEP = 1.02
 LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
@@ -40,21 +42,46 @@ FACTORS, TERMS = np.random.default_rng(2).integers(0, 1 << 32, (2, BANDS * ROWS)
 FACTORS |= 1
 
 
-def shingles(text: str, size: int) -> np.ndarray:
-    """The sorted distinct 64-bit hashes of all runs of ``size`` words, with A-Z in lower case. A
-    text of fewer words is one run, an empty one has none."""
-    words = text.encode("utf-8", "replace").translate(LOWER).split()
-    if not words:
-        return np.array([], "uint64")
-    hashes = pd.util.hash_array(np.array(words, object), categorize=False)
-    size = min(size, len(words))
-    runs = np.full(len(words) - size + 1, size, "uint64")
-    for i, spread in enumerate(np.multiply.outer(ODD[:size], hashes)):
-        runs += spread[i:len(hashes) - size + i + 1]
+def _sets(texts: list[list[bytes]], size: int) -> Iterator[np.ndarray]:
+    counts = np.array([len(words) for words in texts])
+    ends = np.cumsum(counts)
+    hashes = np.zeros(ends[-1] + size, "uint64")
+    if ends[-1]:
+        hashes[:-size] = pd.util.hash_array(np.array([w for words in texts for w in words], object), categorize=False)
+    # How many words there are from each word to the end of its text.
+    left = np.repeat(ends, counts) - np.arange(ends[-1])
+    runs = np.minimum(left, size).astype("uint64")
+    for i in range(size):
+        runs += np.where(left > i, hashes[i:i + len(runs)] * ODD[i], np.uint64(0))
     runs ^= runs >> np.uint64(31)
     runs *= ODD[-1]
-    runs.sort()
-    return runs[np.append(True, runs[1:] != runs[:-1])]
+    for begin, n in zip(ends - counts, counts):
+        found = runs[begin:begin + max(n - size + 1, min(n, 1))]
+        found.sort()
+        yield found[np.append(True, found[1:] != found[:-1])] if n else found
+
+
+def shingle_sets(texts: Iterable[str], size: int) -> Iterator[np.ndarray]:
+    """For each text the sorted distinct 64-bit hashes of all runs of ``size`` words, with A-Z in lower
+    case. A text of fewer words is one run, an empty one has none. Short texts are hashed together."""
+    waiting, n = [], 0
+    for text in texts:
+        waiting.append(text.encode("utf-8", "replace").translate(LOWER).split())
+        n += len(waiting[-1])
+        if n >= WORDS:
+            yield from _sets(waiting, size)
+            waiting, n = [], 0
+    if waiting:
+        yield from _sets(waiting, size)
+
+
+def shingles(text: str, size: int) -> np.ndarray:
+    """The ``shingle_sets`` of one text."""
+    return next(shingle_sets([text], size))
+
+
+def _texts(batch: pa.RecordBatch) -> Iterator[str]:
+    return (text.as_py() for text in batch.column("text"))
 
 
 def signature(hashes: np.ndarray) -> np.ndarray:
@@ -82,8 +109,7 @@ def _sketches(items: DataFrame, size: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for text in batch.column("text"):
-                found = shingles(text.as_py(), size)
+            for found in shingle_sets(_texts(batch), size):
                 if not len(found):
                     rows.append((0, None, None))
                     continue
@@ -98,11 +124,40 @@ def _sketches(items: DataFrame, size: int) -> DataFrame:
         run, "node bigint, n_shingles bigint, same binary, signature binary")
 
 
-def bands_of(signatures: Column) -> Column:
-    """A hash of each band of a signature, which holds two bytes for each value."""
-    width = 2 * ROWS
-    return F.array(*[F.xxhash64(F.substring(signatures, i * width + 1, width), F.lit(i))
-                     for i in range(BANDS)])
+def shared_bands(signatures: DataFrame) -> DataFrame:
+    """``node``, ``number`` and ``band`` (a hash) of each band that several ``signatures`` (``node``,
+    ``signature``) have.
+
+    There are many times as many bands as texts, and most are in one text only. So they are not rows:
+    each batch sends the bands of a range of hashes together, and only the shared ones become rows.
+    """
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            values = np.frombuffer(b"".join(batch.column("signature").to_pylist()), "<u2").reshape(-1, BANDS, ROWS)
+            bands = sum(values[:, :, i] * ODD[i] for i in range(ROWS))
+            bands ^= bands >> np.uint64(32)
+            bands *= ODD[-1]
+            # The last bits tell which band it is.
+            bands = (bands >> np.uint64(6) << np.uint64(6) | np.arange(BANDS, dtype="uint64")).ravel()
+            order = bands.argsort()
+            bands, nodes = bands[order], batch.column("node").to_numpy()[order // BANDS]
+            share = (bands // np.uint64((1 << 64) // RANGES)).astype("int64")
+            cuts = np.flatnonzero(np.diff(share, prepend=-1, append=RANGES))
+            parts = list(zip(cuts[:-1], cuts[1:]))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(share[cuts[:-1]]), *[pa.array([x[i:j].tobytes() for i, j in parts], pa.binary()) for x in (bands, nodes)]],
+                ["share", "bands", "nodes"])
+
+    def find(group: pa.Table) -> pa.Table:
+        bands, nodes = (np.frombuffer(b"".join(group.column(x).to_pylist()), "int64") for x in ("bands", "nodes"))
+        order = bands.argsort()
+        bands, nodes = bands[order], nodes[order]
+        equal = bands[1:] == bands[:-1]
+        shared = np.append(equal, False) | np.append(False, equal)
+        return pa.table({"node": nodes[shared], "number": bands[shared] & 63, "band": bands[shared]})
+
+    return signatures.select("node", "signature").mapInArrow(pack, "share bigint, bands binary, nodes binary").groupBy(
+        "share").applyInArrow(find, "node bigint, number bigint, band bigint")
 
 
 def _similar(pairs: DataFrame, nodes: DataFrame, column: str, test) -> DataFrame:
@@ -151,8 +206,8 @@ def _commonness(texts: DataFrame, size: int) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros(1 << SLOT_BITS, "uint8")
         for batch in batches:
-            for text in batch.column("text"):
-                spots = _slots(shingles(text.as_py(), size))
+            for hashes in shingle_sets(_texts(batch), size):
+                spots = _slots(hashes)
                 seen[spots] += seen[spots] < 255
         pieces = [(i, x.tobytes()) for i, x in enumerate(seen.reshape(-1, PIECE)) if x.any()]
         if pieces:
@@ -187,8 +242,7 @@ def crossing_pairs(texts: DataFrame, size: int, percent: int, folder: str) -> Da
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows, sizes, classes, left, found = [], [], [], [np.array([], "int64")], [np.array([], "int64")]
-            for row, text in enumerate(batch.column("text")):
-                hashes = shingles(text.as_py(), size)
+            for row, hashes in enumerate(shingle_sets(_texts(batch), size)):
                 n = len(hashes)
                 seen = common.value[_slots(hashes)]
                 first = np.lexsort((hashes, seen))[:n + 1 - -(-percent * n // 100)]
@@ -250,11 +304,7 @@ def near_groups(items: DataFrame, size: int = 5, percent: int = 80) -> DataFrame
     same = staged(filled.groupBy("same").agg(F.min("node").alias("first")), "same-sets", begin)
     member = staged(filled.select("node", "same").join(same, "same").select("node", "first"), "members", own)
     firsts = member.where("node = first").select("node")
-    spread = (filled.select("node", bands_of(F.col("signature")).alias("bands"))
-              .join(firsts, "node", "left_semi").select("node", F.posexplode("bands").alias("number", "band")))
-    shared = staged(spread.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band"),
-                    "shared-bands", begin)
-    buckets = staged(spread.join(shared, "band", "left_semi"), "buckets", begin)
+    buckets = staged(shared_bands(filled.join(firsts, "node", "left_semi")), "buckets", begin)
     busy = staged(buckets.groupBy("node").agg(F.count("*").alias("busy")), "busy-nodes", begin)
     buckets = staged(buckets.join(busy, "node").select("node", "number", "band", F.struct(
         (-F.col("busy")).alias("busy"), F.xxhash64("node").alias("draw"), "node").alias("rank")), "buckets", own)
@@ -264,7 +314,7 @@ def near_groups(items: DataFrame, size: int = 5, percent: int = 80) -> DataFrame
 
     def sets_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [shingles(t.as_py(), size).tobytes() for t in batch.column("text")]
+            found = [hashes.tobytes() for hashes in shingle_sets(_texts(batch), size)]
             yield pa.RecordBatch.from_arrays([batch.column("node"), pa.array(found, pa.binary())],
                                              ["node", "hashes"])
 

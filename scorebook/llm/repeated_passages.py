@@ -80,14 +80,17 @@ def word_places(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return chars[borders[::2]], chars[borders[1::2]], np.append(0, np.cumsum(data == 10))[borders[::2]]
 
 
-def marks(hashes: np.ndarray, min_words: int) -> np.ndarray:
-    """Places of runs of half of ``min_words`` words, so chosen that any ``min_words`` words in a row
-    hold one, and the same one in every text."""
+def marks(hashes: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Places and hashes of runs of half of ``min_words`` words, so chosen that any ``min_words`` words
+    in a row hold one, and the same one in every text."""
+    if len(hashes) < min_words:
+        return np.array([], "int64"), np.array([], "int64")
     half = (min_words + 1) // 2
     width = min_words - half + 1
     runs = stretches(hashes, half, _mix)
     least = np.pad(stretches(runs, width, np.minimum), width - 1)
-    return np.flatnonzero(stretches(least, width, np.maximum) == runs)
+    at = np.flatnonzero(stretches(least, width, np.maximum) == runs)
+    return at, runs[at].view("int64")
 
 
 def _copies(items: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
@@ -116,21 +119,26 @@ def equal_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     half = (min_words + 1) // 2
     items = staged(docs.select("doc_id", text_of().alias("text"), F.monotonically_increasing_id().alias("item")),
                    "documents", work)
-    members, texts = _copies(items, work)
+    members, copies = _copies(items, work)
+    # Each text brings along who has it, so that its many marks and runs need no join for that.
+    texts = staged(items.join(copies, F.col("item") == F.col("text_of")).select(*copies.columns, "text"), "texts", work)
+    remove_own_folder(spark, f"{work}/documents")
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    names, owner = copies.columns, f"text_of bigint, low {kind}, high {kind}, copies bigint"
 
     def rows_of(batch: pa.RecordBatch, counts: list[int], **columns: list[np.ndarray]) -> pa.RecordBatch:
-        owner = batch.column("item").take(pa.array(np.repeat(np.arange(len(counts)), counts)))
-        return pa.RecordBatch.from_arrays([owner, *[pa.array(np.concatenate([np.array([], "int64"), *c])) for c in columns.values()]],
-                                          ["text_of", *columns])
+        owners = batch.select(names).take(pa.array(np.repeat(np.arange(len(counts)), counts)))
+        return pa.RecordBatch.from_arrays(
+            [*owners.columns, *[pa.array(np.concatenate([np.array([], "int64"), *c])) for c in columns.values()]],
+            [*owners.schema.names, *columns])
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             places, found = [], []
             for text in batch.column("text"):
-                hashes = word_hashes(text.as_py())
-                at = marks(hashes, min_words) if len(hashes) >= min_words else np.array([], "int64")
+                at, hashes = marks(word_hashes(text.as_py()), min_words)
                 places.append(at)
-                found.append(stretches(hashes, half, _mix)[at].view("int64") if len(at) else at)
+                found.append(hashes)
             yield rows_of(batch, [len(at) for at in places], at=places, mark=found)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -158,23 +166,24 @@ def equal_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
                     column.append(values)
             yield rows_of(batch, [len(n) for n in number], span=number, **found)
 
-    marked = staged(items.mapInArrow(mark, "text_of bigint, at bigint, mark bigint").join(texts, "text_of"), "marks", work)
-    spots = marked.join(_shared(marked, "mark").select("mark"), "mark", "left_semi").groupBy("text_of").agg(
-        F.collect_list("at").alias("spots"))
+    marked = staged(texts.mapInArrow(mark, f"{owner}, at bigint, mark bigint"), "marks", work)
+    spots = staged(marked.join(_shared(marked, "mark").select("mark"), "mark", "left_semi").groupBy("text_of").agg(
+        F.collect_list("at").alias("spots")), "spots", work)
+    remove_own_folder(spark, f"{work}/marks")
     # What is written and shuffled for each word of a shared stretch is its place and a hash.
-    runs = staged(items.join(spots, F.col("item") == F.col("text_of")).select("item", "text", "spots").mapInArrow(
-        compare, "text_of bigint, at bigint, run bigint"), "runs", work)
+    runs = staged(texts.join(spots, "text_of").mapInArrow(compare, f"{owner}, at bigint, run bigint"), "runs", work)
+    shared = staged(_shared(runs, "run"), "shared-runs", work)
     # Runs at successive words make one passage.
     order = Window.partitionBy("text_of", "first_doc_id").orderBy("at")
-    spans = staged(runs.join(_shared(runs.join(texts, "text_of"), "run"), "run")
+    spans = staged(runs.select("text_of", "at", "run").join(shared, "run")
                    .select("text_of", "first_doc_id", "at", "documents")
                    .withColumn("passage", F.col("at") - F.row_number().over(order))
                    .groupBy("text_of", "first_doc_id", "passage").agg(
                        F.min("at").alias("begin"), (F.max("at") + min_words - 1).alias("to"), F.max("documents").alias("documents"))
                    .withColumn("span", F.monotonically_increasing_id()), "spans", work)
     grouped = spans.groupBy("text_of").agg(F.collect_list(F.struct("span", "begin", "to")).alias("spans"))
-    places = items.join(grouped, F.col("item") == F.col("text_of")).select("item", "text", "spans").mapInArrow(
-        locate, "text_of bigint, span bigint, start bigint, length bigint, paragraph bigint, last bigint")
+    places = texts.join(grouped, "text_of").mapInArrow(
+        locate, f"{owner}, span bigint, start bigint, length bigint, paragraph bigint, last bigint").drop("low", "high", "copies")
     found = staged(places.join(spans.select("span", "first_doc_id", "documents"), "span").join(members, "text_of").select(
         "doc_id", "paragraph", "start", "length", "first_doc_id", "documents",
         F.coalesce(F.col("doc_id") == F.col("first_doc_id"), F.lit(False)).alias("kept"), "last"), "equal-passages")

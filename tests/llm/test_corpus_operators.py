@@ -2,6 +2,7 @@
 
 import hashlib
 import os
+import time
 
 import numpy as np
 import pytest
@@ -11,7 +12,7 @@ from tokenizers import Tokenizer
 from scorebook.llm import exact_copies, fingerprints, licenses, packing, source_mix, url_filter
 from scorebook.llm import language_model as lm
 from scorebook.llm import near_duplicates as near
-from scorebook.llm import repeated_passages, toxicity
+from scorebook.llm import repeated_passages, staging, toxicity
 
 LONG = " ".join(f"w{i}" for i in range(100))
 ODD = [(1, "a b"), (2, None), (3, ""), (4, "a b"), (4, "a b"), (None, "a b"), (5, LONG), (6, LONG + " end")]
@@ -246,3 +247,34 @@ def test_toxicity_learns_words_and_their_misspellings():
 def test_text_digest_is_that_of_utf8(documents):
     row = exact_copies.exact_copies(documents([(1, "é")])).first()
     assert row.text_sha256 == hashlib.sha256("é".encode()).hexdigest()
+
+
+def test_shared_bands_match_a_brute_force_search(spark):
+    rng = np.random.default_rng(5)
+    values = rng.integers(0, 3, (60, near.BANDS, near.ROWS)).astype("<u2")
+    rows = [(i * 7, bytearray(v.tobytes())) for i, v in enumerate(values)]
+    found = near.shared_bands(spark.createDataFrame(rows, "node bigint, signature binary")).collect()
+    nodes = {}
+    for i, v in enumerate(values):
+        for number, band in enumerate(v):
+            nodes.setdefault((number, band.tobytes()), set()).add(i * 7)
+    groups = {}
+    for r in found:
+        groups.setdefault((r.number, r.band), set()).add(r.node)
+    assert sorted((k[0], sorted(v)) for k, v in groups.items()) == sorted(
+        (k[0], sorted(v)) for k, v in nodes.items() if len(v) > 1)
+
+
+def test_staged_rows_leave_no_shuffle_files(spark, tmp_path):
+    def shuffled() -> set[str]:
+        files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+        return {name for i in range(files.size()) if (name := files.apply(i).getName()).startswith("shuffle_")}
+
+    before = shuffled()
+    rows = staging.staged(spark.range(1000).groupBy((F.col("id") % 7).alias("k")).count(), "rows", str(tmp_path))
+    for _ in range(50):
+        if not shuffled() - before:
+            break
+        time.sleep(0.1)
+    assert not shuffled() - before
+    assert rows.count() == 7
