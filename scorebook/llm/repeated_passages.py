@@ -115,7 +115,7 @@ def equal_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     whatever the white space: the columns of ``repeated_passages`` and ``last``, the number of the
     line in which the passage ends."""
     spark = docs.sparkSession
-    work = job_dir(spark, "equal-passages")
+    begin, work = job_dir(spark, "marks"), job_dir(spark, "equal-passages")
     half = (min_words + 1) // 2
     items = staged(docs.select("doc_id", text_of().alias("text"), F.monotonically_increasing_id().alias("item")),
                    "documents", work)
@@ -160,15 +160,18 @@ def equal_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
                     column.append(values)
             yield rows_of(batch, [len(n) for n in number], span=number, **found)
 
-    marked = staged(items.mapInArrow(mark, "text_of bigint, at bigint, mark bigint").join(texts, "text_of"), "marks", work)
-    spots = marked.join(_shared(marked, "mark").select("mark"), "mark", "left_semi").groupBy("text_of").agg(
-        F.collect_list("at").alias("spots"))
+    marked = staged(items.mapInArrow(mark, "text_of bigint, at bigint, mark bigint").join(texts, "text_of"), "marks", begin)
+    # Each step that shuffles much is stored by itself, so that the disks hold one such shuffle at a time.
+    spots = staged(marked.join(_shared(marked, "mark").select("mark"), "mark", "left_semi").groupBy("text_of").agg(
+        F.collect_list("at").alias("spots")), "spots", work)
+    remove_own_folder(spark, begin)
     # What is written and shuffled for each word of a shared stretch is its place and a hash.
     runs = staged(items.join(spots, F.col("item") == F.col("text_of")).select("item", "text", "spots").mapInArrow(
         compare, "text_of bigint, at bigint, run bigint"), "runs", work)
+    shared = staged(_shared(runs.join(texts, "text_of"), "run"), "shared-runs", work)
     # Runs at successive words make one passage.
     order = Window.partitionBy("text_of", "first_doc_id").orderBy("at")
-    spans = staged(runs.join(_shared(runs.join(texts, "text_of"), "run"), "run")
+    spans = staged(runs.join(shared, "run")
                    .select("text_of", "first_doc_id", "at", "documents")
                    .withColumn("passage", F.col("at") - F.row_number().over(order))
                    .groupBy("text_of", "first_doc_id", "passage").agg(

@@ -13,6 +13,7 @@ from scorebook.llm import exact_copies, fingerprints, licenses, packing, source_
 from scorebook.llm import language_model as lm
 from scorebook.llm import near_duplicates as near
 from scorebook.llm import repeated_passages, staging, toxicity
+from scorebook.session import checkpoint_root
 
 LONG = " ".join(f"w{i}" for i in range(100))
 ODD = [(1, "a b"), (2, None), (3, ""), (4, "a b"), (4, "a b"), (None, "a b"), (5, LONG), (6, LONG + " end")]
@@ -204,6 +205,19 @@ def test_passages_of_copies_and_of_rows_without_an_id(documents):
     assert repeated_passages.equal_passages(documents([])).count() == 0
 
 
+def test_marks_leave_the_disks_before_passages_are_compared(spark, documents, monkeypatch):
+    root, steps = checkpoint_root(spark).removeprefix("file:"), {}
+
+    def store(df, job, folder=None):
+        steps[job] = [path for path, _, _ in os.walk(root) if os.path.basename(path) == "marks"]
+        return staging.staged(df, job, folder)
+
+    monkeypatch.setattr(repeated_passages, "staged", store)
+    passage = " ".join(f"w{i}" for i in range(60))
+    assert repeated_passages.equal_passages(documents([(1, passage), (2, "a " + passage)])).count() == 2
+    assert steps["spots"] and not steps["runs"]
+
+
 def test_context_model_gives_probabilities():
     keys, sizes = lm.grams_of([b"the cat sat on the mat".split(), [], b"that".split()])
     assert sizes.tolist() == [23, 1, 5] and len(keys) == 29
